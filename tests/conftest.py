@@ -65,20 +65,18 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm_value(v, places):
+def _norm_value(v):
     if v is None:
         return None
     if isinstance(v, bool):
         return v
     if isinstance(v, (int, float, Decimal)):
         f = float(v)
-        if math.isnan(f):
-            return "NaN"
-        return round(f, places) + 0.0
+        return "NaN" if math.isnan(f) else f
     if isinstance(v, (list, tuple)):
-        return tuple(_norm_value(x, places) for x in v)
+        return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x, places)) for k, x in v.items()))
+        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
@@ -86,26 +84,44 @@ def _norm_value(v, places):
     return v
 
 
-def _sorted(rows, places):
-    return sorted((tuple(_norm_value(x, places) for x in r) for r in rows), key=repr)
+def _coarse(v):
+    """A sort key that tolerates last-digit differences of doubles."""
+    if isinstance(v, float):
+        return ("n", float(f"{v:.5g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", repr(v))
 
 
-def rows_of_spark(df, columns=None, places=6):
+def _sorted(rows):
+    normed = [tuple(_norm_value(x) for x in r) for r in rows]
+    return sorted(normed, key=lambda r: tuple(_coarse(x) for x in r))
+
+
+def _close(a, b, rel, abs_tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_of_spark(df, columns=None):
     columns = columns or df.columns
-    return _sorted([tuple(r) for r in df.select(*columns).collect()], places)
+    return _sorted([tuple(r) for r in df.select(*columns).collect()])
 
 
-def rows_of_duck(con, sql, columns, places=6):
+def rows_of_duck(con, sql, columns):
     quoted = ", ".join(f'"{c}"' for c in columns)
-    return _sorted(con.execute(f"SELECT {quoted} FROM ({sql})").fetchall(), places)
+    return _sorted(con.execute(f"SELECT {quoted} FROM ({sql})").fetchall())
 
 
-def assert_same_rows(spark_df, con, sql, places=6):
-    """The Spark result and the DuckDB result hold the same multiset of rows,
-    comparing numbers to ``places`` decimals."""
+def assert_same_rows(spark_df, con, sql, rel=1e-9, abs_tol=1e-9):
+    """The Spark result and the DuckDB result hold the same multiset of rows;
+    doubles agree to a relative (or absolute) tolerance."""
     cols = spark_df.columns
-    got = rows_of_spark(spark_df, cols, places)
-    want = rows_of_duck(con, sql, cols, places)
+    got = rows_of_spark(spark_df, cols)
+    want = rows_of_duck(con, sql, cols)
     assert len(got) == len(want), (len(got), len(want))
-    mismatched = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatched = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel, abs_tol)]
     assert not mismatched, mismatched[:5]
