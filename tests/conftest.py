@@ -87,6 +87,8 @@ def _norm_value(v):
 def _coarse(v):
     """A sort key that tolerates last-digit differences of doubles."""
     if isinstance(v, float):
+        if v.is_integer() and abs(v) < 2 ** 53:
+            return ("n", v)
         return ("n", float(f"{v:.5g}"))
     if isinstance(v, tuple):
         return ("t", tuple(_coarse(x) for x in v))
