@@ -77,16 +77,22 @@ def rebalanced_from(clean: DataFrame, spec: SmoteSpec = SMOTE) -> DataFrame:
     return smote.rebalance(clean, samples_of(clean, spec), FEATURE_SCALES)
 
 
-def build_rebalanced(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_rebalanced_with_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
     """Clean, oversample and write the rebalanced table with its class counts
-    before and after; return the written table."""
+    before and after; return the fitted cleaning model and the written table."""
     out = out_dir or fresh_dir(spark, "rebalance")
-    clean = cleaned_cut(spark, tables_dir)
-    table = write_table(rebalanced_from(clean), f"{out}/rebalanced")
+    model, table = fitted_cleaning(spark, tables_dir)
+    clean = cut_lineage(table)
+    written = write_table(rebalanced_from(clean), f"{out}/rebalanced")
     smote.provenance_counts(clean.withColumn("sign", F.lit("O"))).write.mode("overwrite").parquet(
         f"{out}/class_counts_before")
-    smote.provenance_counts(table).write.mode("overwrite").parquet(f"{out}/class_counts_after")
-    return table
+    smote.provenance_counts(written).write.mode("overwrite").parquet(f"{out}/class_counts_after")
+    return model, written
+
+
+def build_rebalanced(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean, oversample and write the rebalanced table; return the written table."""
+    return build_rebalanced_with_model(spark, tables_dir, out_dir)[1]
 
 
 def smote_rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
