@@ -62,12 +62,24 @@ def complete_rows(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     return df.where(cond)
 
 
+def stable_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash partition by ``keys`` into a fixed number of partitions and sort
+    inside each, so that split finding, which samples rows in partition
+    order, sees the same rows in every run and a fit is reproducible."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys).sortWithinPartitions(*keys)
+
+
 def fit_model(train: DataFrame, estimator, features: Sequence[str] = FEATURES,
-              label: str = "stroke", prefix: Sequence[Transformer] = ()) -> PipelineModel:
+              label: str = "stroke", prefix: Sequence[Transformer] = (),
+              keys: Sequence[str] | None = ("id", "sample_no")) -> PipelineModel:
     """Fit label codes, assembler, classifier and label decoder on ``train``.
 
-    ``prefix`` holds already fitted stages (such as cleaning) that run first.
+    ``prefix`` holds already fitted stages (such as cleaning) that run first;
+    ``keys`` identify rows for a reproducible training order.
     """
+    if keys and all(k in train.columns for k in keys):
+        train = stable_order(train, keys)
     staged = PipelineModel(stages=list(prefix)).transform(train) if prefix else train
     label_model = StringIndexer(inputCol=label, outputCol=LABEL_CODE, handleInvalid="error",
                                 stringOrderType="frequencyDesc").fit(staged)

@@ -102,7 +102,7 @@ def train_raw_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = raw_forest_pipeline().fit(train)
     model = models.fit_model(train, RandomForestClassifier(
         labelCol=models.LABEL_CODE, featuresCol=models.FEATURE_VECTOR, numTrees=10),
-        RAW_FEATURES, prefix=list(prep.stages))
+        RAW_FEATURES, prefix=list(prep.stages), keys=["record_id"])
     scored = models.score(model, test, keep=[F.col("stroke").alias("label")])
     return per_class_metrics(scored, "raw_forest")
 
