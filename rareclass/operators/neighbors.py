@@ -144,11 +144,14 @@ def _zorder_key(vec: Column, features: Sequence[str], lows: dict, scale: float,
     return z
 
 
-def _bounds(vectors: DataFrame, features: Sequence[str]) -> tuple[dict, dict]:
+def _bounds(vectors: DataFrame, features: Sequence[str]) -> tuple[int, dict, dict]:
+    """Number of distinct vectors and per-feature minimum and maximum, in one pass."""
     aggs = [x for f in features for x in (F.min(F.col("vec")[f]).alias(f"lo_{f}"),
                                            F.max(F.col("vec")[f]).alias(f"hi_{f}"))]
-    row = vectors.agg(*aggs).first()
-    return ({f: float(row[f"lo_{f}"]) for f in features},
+    row = vectors.agg(F.count(F.lit(1)).alias("n"), *aggs).first()
+    if not row["n"]:
+        return 0, {}, {}
+    return (int(row["n"]), {f: float(row[f"lo_{f}"]) for f in features},
             {f: float(row[f"hi_{f}"]) for f in features})
 
 
@@ -226,11 +229,10 @@ def knn_approx(seeds: DataFrame, features: Sequence[str], k: int = 5, chunk_size
     a neighbour gets min(k, available) rows, each at its true distance.
     """
     vectors, smallest_ids = distinct_vectors(seeds, features, k, key)
-    n_vectors = vectors.count()
+    n_vectors, lows, highs = _bounds(vectors, features)
     seeds_vec = seeds.select(F.col(key).alias("sid"), _vector(features).alias("vec"))
     if n_vectors < 2:
         return _empty_knn(seeds, key)
-    lows, highs = _bounds(vectors, features)
     pairs = None
     for shift in (0.0, 0.5):
         chunks = zorder_chunks(vectors, features, lows, highs, chunk_size, shift, n_vectors)
@@ -259,11 +261,10 @@ def knn_exact(seeds: DataFrame, features: Sequence[str], k: int = 5, chunk_size:
        kept until vectors are expanded to ids.
     """
     vectors, smallest_ids = distinct_vectors(seeds, features, k, key)
-    n_vectors = vectors.count()
+    n_vectors, lows, highs = _bounds(vectors, features)
     seeds_vec = seeds.select(F.col(key).alias("sid"), _vector(features).alias("vec"))
     if n_vectors < 2:
         return _empty_knn(seeds, key)
-    lows, highs = _bounds(vectors, features)
     diameter_sq = sum((highs[f] - lows[f]) ** 2 for f in features)
 
     chunks = zorder_chunks(vectors, features, lows, highs, chunk_size, 0.0, n_vectors)
@@ -281,8 +282,8 @@ def knn_exact(seeds: DataFrame, features: Sequence[str], k: int = 5, chunk_size:
     bounded = cut_lineage(bounded)
 
     widest = sorted(features, key=lambda f: highs[f] - lows[f], reverse=True)[:grid_features]
-    median_radius = bounded.agg(F.percentile_approx(F.sqrt("bound"), 0.5, 1000)).first()[0]
-    base = max(float(median_radius or 0.0), 1e-6)
+    median = bounded.agg(F.percentile_approx(F.sqrt("bound"), 0.5, 1000)).first()[0]
+    base = max(float(median or 0.0), 1e-6)
 
     # Level L has cell side base * 2^L; a vector probes at the lowest level
     # whose side is at least its radius, so its box spans at most three cells
@@ -290,6 +291,7 @@ def knn_exact(seeds: DataFrame, features: Sequence[str], k: int = 5, chunk_size:
     radius = F.sqrt(F.col("bound"))
     level = F.greatest(F.lit(0), F.ceil(F.log2(radius / F.lit(base)))).cast("int")
     probes = bounded.select("vec", "bound", level.alias("level"))
+    # At most a few dozen levels exist (cell sides double), so this list is small.
     levels = [r["level"] for r in probes.select("level").distinct().collect()]
 
     def cell(c: Column, f: str) -> Column:

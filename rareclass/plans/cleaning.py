@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rareclass.operators import prepare, profile, records
 from rareclass.plans import sql_parts as q
 from rareclass.plans.records import SPEC, health_records
-from rareclass.session import fresh_dir
+from rareclass.session import cut_lineage, fresh_dir
 from rareclass.sources.tables import write_table
 from rareclass.spec import CATEGORICALS, FEATURES, SMOKING_FILL
 
@@ -23,8 +23,12 @@ def labelled_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitted_cleaning(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
-    """Fit cleaning on current labelled records; return the model and the lazy table C."""
-    cur = labelled_current(spark, tables_dir)
+    """Fit cleaning on current labelled records; return the model and the lazy table C.
+
+    The current records are written once, so the version shuffle is not
+    repeated by each fitting pass and by the table itself.
+    """
+    cur = cut_lineage(labelled_current(spark, tables_dir), "current_labelled")
     model = prepare.fit_cleaning(cur)
     return model, prepare.clean_table(model, cur, SPEC.key)
 
