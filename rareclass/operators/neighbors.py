@@ -160,16 +160,20 @@ def zorder_chunks(vectors: DataFrame, features: Sequence[str], lows: dict, highs
     """Assign each distinct vector to a chunk of about ``chunk_size`` vectors
     that are close along a Z-order curve.
 
+    Coordinates are quantised to 512 levels of one common scale and moved by
+    ``shift`` times the data span before interleaving, so curves with
+    different shifts cut space at different places.
+
     Vectors are range partitioned by Z-order key, sorted inside each
     partition, and cut into consecutive runs; the last run of a partition
     takes the remainder, so every chunk of a partition with at least
     ``chunk_size`` vectors has at least ``chunk_size`` members.
     """
     span = max(max(highs[f] - lows[f] for f in features), 1e-9)
-    cells = 1 << 10
+    cells = 1 << 9
     scale = span / (cells - 1)
     parts = max(1, n_vectors // (4 * chunk_size))
-    keyed = vectors.withColumn("z", _zorder_key(F.col("vec"), features, lows, scale, shift))
+    keyed = vectors.withColumn("z", _zorder_key(F.col("vec"), features, lows, scale, shift * (cells - 1)))
     ordered = (
         keyed.repartitionByRange(parts, "z").sortWithinPartitions("z", "vec")
         .withColumn("part", F.spark_partition_id())
@@ -220,13 +224,23 @@ def _expand_to_ids(vector_knn: DataFrame, seeds_vec: DataFrame, smallest_ids: Da
     )
 
 
-def knn_approx(seeds: DataFrame, features: Sequence[str], k: int = 5, chunk_size: int = 512,
-               key: str = "id") -> DataFrame:
-    """Approximate k nearest neighbours over all seeds (Z-order chunks, two shifts).
+def _distances(pairs: DataFrame, features: Sequence[str]) -> DataFrame:
+    total = None
+    for f in features:
+        d = F.col("a_vec")[f] - F.col("b_vec")[f]
+        total = d * d if total is None else total + d * d
+    return pairs.select("a_vec", "b_vec", total.alias("sqdist"))
+
 
-    Each distinct vector is compared with the vectors of its chunk along two
-    Z-orders offset by half a cell, and the closest are kept.  Every seed with
-    a neighbour gets min(k, available) rows, each at its true distance.
+def knn_approx(seeds: DataFrame, features: Sequence[str], k: int = 5, chunk_size: int = 512,
+               shifts: Sequence[float] = (0.0, 1 / 3, 2 / 3), key: str = "id") -> DataFrame:
+    """Approximate k nearest neighbours over all seeds.
+
+    Each distinct vector is compared with the vectors of its chunk along
+    several Z-orders, shifted by fractions of the data span, and the closest
+    are kept; one refinement pass then also tries the neighbours of its
+    neighbours (at most k * k candidates per vector).  Every seed with a
+    neighbour gets min(k, available) rows, each at its true distance.
     """
     vectors, smallest_ids = distinct_vectors(seeds, features, k, key)
     n_vectors, lows, highs = _bounds(vectors, features)
@@ -234,12 +248,19 @@ def knn_approx(seeds: DataFrame, features: Sequence[str], k: int = 5, chunk_size
     if n_vectors < 2:
         return _empty_knn(seeds, key)
     pairs = None
-    for shift in (0.0, 0.5):
+    for shift in shifts:
         chunks = zorder_chunks(vectors, features, lows, highs, chunk_size, shift, n_vectors)
         p = _vector_pairs(chunks, chunks, ["chunk"], features)
         pairs = p if pairs is None else pairs.unionByName(p)
-    pairs = pairs.dropDuplicates(["a_vec", "b_vec"])
-    vector_knn = _top_vectors_with_ties(pairs, k)
+    first = cut_lineage(_top_vectors_with_ties(pairs.dropDuplicates(["a_vec", "b_vec"]), k), "knn_candidates")
+    edges = first.select("a_vec", "b_vec")
+    two_hop = (
+        edges.alias("x").join(edges.alias("y"), F.col("x.b_vec") == F.col("y.a_vec"))
+        .select(F.col("x.a_vec").alias("a_vec"), F.col("y.b_vec").alias("b_vec"))
+        .where(F.col("a_vec") != F.col("b_vec"))
+    )
+    refined = first.unionByName(_distances(two_hop, features)).dropDuplicates(["a_vec", "b_vec"])
+    vector_knn = _top_vectors_with_ties(refined, k)
     return _expand_to_ids(vector_knn, seeds_vec, smallest_ids, k, key)
 
 
