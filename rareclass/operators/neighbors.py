@@ -172,7 +172,10 @@ def zorder_chunks(vectors: DataFrame, features: Sequence[str], lows: dict, highs
     span = max(max(highs[f] - lows[f] for f in features), 1e-9)
     cells = 1 << 9
     scale = span / (cells - 1)
-    parts = max(1, n_vectors // (4 * chunk_size))
+    # Enough range partitions to spread the sort, never more than the
+    # session's shuffle width; chunks are cut inside each partition.
+    width = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(n_vectors // (4 * chunk_size), width))
     keyed = vectors.withColumn("z", _zorder_key(F.col("vec"), features, lows, scale, shift * (cells - 1)))
     ordered = (
         keyed.repartitionByRange(parts, "z").sortWithinPartitions("z", "vec")
