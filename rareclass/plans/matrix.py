@@ -58,7 +58,7 @@ def feature_gram_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matrix.feature_gram(complete, list(FEATURES))
 
 
-# Reference SQL (DuckDB).
+# Check SQL for DuckDB.
 _SHAPED = (
     "WITH vc AS (SELECT c.mat_id, c.i, c.j, c.value FROM matrix_cells c JOIN matrix_shapes s USING (mat_id) "
     "WHERE c.i >= 0 AND c.j >= 0 AND c.i < s.n_rows AND c.j < s.n_cols),\n"

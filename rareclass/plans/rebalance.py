@@ -128,7 +128,7 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Check SQL for DuckDB.
 # ---------------------------------------------------------------------------
 
 def _h(tag: str, *keys: str) -> str:

@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments for reference queries over the record tables."""
+"""Shared DuckDB SQL fragments for check queries over the record tables."""
 
 from __future__ import annotations
 

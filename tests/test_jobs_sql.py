@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, on the smallest dataset and on the copy
+"""Jobs against their check SQL, on the smallest dataset and on the copy
 with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
