@@ -235,7 +235,7 @@ def _distances(pairs: DataFrame, features: Sequence[str]) -> DataFrame:
     return pairs.select("a_vec", "b_vec", total.alias("sqdist"))
 
 
-def knn_approx(seeds: DataFrame, features: Sequence[str], k: int = 5, chunk_size: int = 512,
+def knn_approx(seeds: DataFrame, features: Sequence[str], k: int = 5, chunk_size: int = 128,
                shifts: Sequence[float] = (0.0, 1 / 3, 2 / 3), key: str = "id") -> DataFrame:
     """Approximate k nearest neighbours over all seeds.
 
