@@ -42,7 +42,7 @@ def class_rates(df: DataFrame, by: str, label: str = "stroke", positive: int = 1
 
 
 def approx_distinct_by(df: DataFrame, by: str, of: str, rsd: float = 0.01,
-                       exact_below: int = 200) -> DataFrame:
+                       exact_below: int = 200, name: str = "approx_records") -> DataFrame:
     """Estimated distinct ``of`` values per ``by`` group, with HyperLogLog++.
 
     Groups whose estimate is below ``exact_below`` are recounted exactly: they
@@ -57,7 +57,7 @@ def approx_distinct_by(df: DataFrame, by: str, of: str, rsd: float = 0.01,
     )
     return (
         est.join(exact, by, "left")
-        .select(by, F.coalesce("_exact", "_est").cast("bigint").alias("approx_" + "records"))
+        .select(by, F.coalesce("_exact", "_est").cast("bigint").alias(name))
     )
 
 
@@ -120,11 +120,13 @@ def approx_quantiles(df: DataFrame, features: Sequence[str], probabilities: Sequ
     """Per feature and probability, an approximate percentile (a Greenwald-Khanna
     sketch merged across partitions); rank error is at most 1/accuracy of n."""
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
+    # A feature without values gives NULL at every probability.
+    nulls = F.array(*[F.lit(None).cast("double") for _ in probabilities])
     cols = []
     for f in features:
         cols.append(F.struct(
             F.lit(f).alias("feature"),
-            F.percentile_approx(F.col(f), probs, accuracy).alias("values"),
+            F.coalesce(F.percentile_approx(F.col(f), probs, accuracy).cast("array<double>"), nulls).alias("values"),
         ))
     wide = df.agg(F.array(*cols).alias("q")).select(F.inline("q"))
     return wide.select(

@@ -128,3 +128,10 @@ def test_rule_violations_first_rule_and_case_insensitive(spark):
         (2, "gender"): "unknown_category", (2, "age"): "missing", (2, "hypertension"): "out_of_range",
         (2, "avg_glucose_level"): "out_of_range", (2, "smoking_status"): "unknown_category",
     }
+
+
+def test_quantiles_of_an_empty_feature_are_null(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, None)], "a double, b double")
+    rows = {(r["feature"], r["quantile"]): r["value"]
+            for r in profile.approx_quantiles(df, ["a", "b"], [0.5, 0.99]).collect()}
+    assert rows == {("a", 0.5): 2.0, ("a", 0.99): 3.0, ("b", 0.5): None, ("b", 0.99): None}
