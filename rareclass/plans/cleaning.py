@@ -22,13 +22,19 @@ def labelled_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.current_labelled(health_records(spark, tables_dir), SPEC)
 
 
+# Columns the cleaning stages read; free text and other attributes are not carried.
+CLEANING_INPUTS = ("record_id", "stroke", "age", "hypertension", "work_type", "smoking_status",
+                   "avg_glucose_level", "bmi")
+
+
 def fitted_cleaning(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
     """Fit cleaning on current labelled records; return the model and the lazy table C.
 
-    The current records are written once, so the version shuffle is not
-    repeated by each fitting pass and by the table itself.
+    The current records are written once, with only the columns cleaning
+    reads, so the version shuffle is not repeated by each fitting pass and by
+    the table itself.
     """
-    cur = cut_lineage(labelled_current(spark, tables_dir), "current_labelled")
+    cur = cut_lineage(labelled_current(spark, tables_dir).select(*CLEANING_INPUTS), "current_labelled")
     model = prepare.fit_cleaning(cur)
     return model, prepare.clean_table(model, cur, SPEC.key)
 

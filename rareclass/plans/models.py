@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rareclass.functions.text import norm_sql
 from rareclass.operators import models, neighbors, prepare, records, smote, split
 from rareclass.operators.evaluate import per_class_metrics
-from rareclass.plans.cleaning import labelled_current
+from rareclass.plans.cleaning import CLEANING_INPUTS, labelled_current
 from rareclass.plans.rebalance import SMOTE, build_rebalanced_with_model, rebalanced_from
 from rareclass.session import cut_lineage, fresh_dir
 from rareclass.sources.tables import write_table
@@ -110,7 +110,8 @@ def train_raw_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_only_rebalance_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Honest holdout: split first, fit cleaning and SMOTE on the training part
     only, and test the tree on untouched original rows."""
-    cur = labelled_current(spark, tables_dir).where("age IS NOT NULL AND hypertension IS NOT NULL")
+    cur = (labelled_current(spark, tables_dir).select(*CLEANING_INPUTS)
+           .where("age IS NOT NULL AND hypertension IS NOT NULL"))
     parts = cut_lineage(split.stratified_split(cur, ["record_id"], "stroke"))
     train_raw = parts.where(F.col("split") == "train")
     test_raw = parts.where(F.col("split") == "test")
