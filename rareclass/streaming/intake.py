@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rareclass.operators import intake
@@ -21,23 +20,21 @@ def record_table(spark: SparkSession, out_dir: str) -> BatchTable:
 def start_intake_stream(spark: SparkSession, watch_dir: str, out_dir: str, checkpoint_dir: str,
                         max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Read each landed file once, parse it as the batch ingest does, and
-    append records not already written; quarantined lines go aside.
+    append records not written before; quarantined lines go aside.
 
-    Repeated rows, such as those of a re-sent file, are dropped by a null-safe
-    anti-join with the records written by earlier batches.
+    Each line carries its file's header, so parsing needs no join.  Repeated
+    records, such as those of a re-sent file, are dropped by Spark's
+    streaming deduplication on a key of all record columns, held in state,
+    so each batch costs work in proportion to the batch.
     """
-    lines = stream_line_files(spark, watch_dir, max_files)
+    parsed = intake.parse(stream_line_files(spark, watch_dir, max_files))
+    fresh = parsed.withColumn("_row", intake.row_key(parsed)).dropDuplicates(["_row"])
     records_out = record_table(spark, out_dir)
     quarantined = BatchTable(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
-    columns = list(intake.RECORD_TYPES)
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = intake.parse(batch)
-        new = intake.records(parsed).alias("n")
-        old = records_out.read(before=batch_id).alias("o")
-        same = reduce(lambda a, b: a & b, [new[c].eqNullSafe(old[c]) for c in columns])
-        records_out.write(batch_id, new.join(old, same, "left_anti"))
-        quarantined.write(batch_id, intake.quarantine(parsed))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        records_out.write(batch_id, batch.where(F.col("reason").isNull()).select(*intake.RECORD_TYPES))
+        quarantined.write(batch_id, intake.quarantine(batch))
 
-    writer = lines.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir)
+    writer = fresh.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -86,3 +86,30 @@ def test_hourly_counts_stream_late_rows_and_restart(spark, tmp_path):
         "site_id", F.date_trunc("hour", "sent_at").alias("w")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("prediction").alias("p")).collect()}
     assert got == want
+
+
+def test_score_stream_keeps_earliest_copy_and_drops_later_retries(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from rareclass.plans.scoring import train_scoring_model
+    from rareclass.streaming import scoring as stream_scoring
+
+    model_dir = train_scoring_model(spark, sf001, str(tmp_path / "model"))
+    t = dt.datetime
+    payload = ("Male", 60.0, 0, 0, "Yes", "Private", "Urban", 100.0, 25.0, "smokes")
+    schema = ("request_id long, site_id long, sent_at timestamp, received_at timestamp, gender string, "
+              "age double, hypertension int, heart_disease int, ever_married string, work_type string, "
+              "Residence_type string, avg_glucose_level double, bmi double, smoking_status string")
+    first = [(1, 7, t(2024, 1, 1), t(2024, 1, 1, 0, 5), *payload),     # a retry, stored first
+             (1, 7, t(2024, 1, 1), t(2024, 1, 1, 0, 1), *payload),     # the earliest copy
+             (2, 7, t(2024, 1, 1), t(2024, 1, 1, 0, 2), *payload)]
+    later = [(2, 7, t(2024, 1, 1), t(2024, 1, 3), *payload),           # a retry days later
+             (3, 8, t(2024, 1, 2), t(2024, 1, 3), *payload)]
+    watch, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in (first, later):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(watch)
+        stream = spark.readStream.schema(schema).parquet(watch)
+        _run_once(stream_scoring.start_score_stream(stream, model_dir, out, ckpt))
+    rows = {r["request_id"]: r["received_at"] for r in stream_scoring.read_predictions(spark, out).collect()}
+    assert rows == {1: t(2024, 1, 1, 0, 1), 2: t(2024, 1, 1, 0, 2), 3: t(2024, 1, 3)}
+    assert PipelineModel.load(model_dir) is not None
