@@ -47,7 +47,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output_dir")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"rareclass-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.output_dir)
+    # The output folder must not exist yet: nothing already there is replaced.
+    JOBS[args.job](spark, args.tables_dir).write.parquet(args.output_dir)
 
 
 if __name__ == "__main__":

@@ -125,7 +125,8 @@ def train_and_evaluate(train: DataFrame, test: DataFrame, names: Sequence[str],
                        prefix: PipelineModel | None = None, save_to: str | None = None,
                        features: Sequence[str] = FEATURES, label: str = "stroke") -> DataFrame:
     """Fit each named model on ``train``, save it (with the cleaning prefix, if
-    given), and report per-class accuracy on ``test``, one row per model."""
+    given) in a new folder below ``save_to``, and report per-class accuracy on
+    ``test``, one row per model."""
     from rareclass.operators.evaluate import per_class_metrics
 
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
@@ -135,7 +136,7 @@ def train_and_evaluate(train: DataFrame, test: DataFrame, names: Sequence[str],
             model = fit_model(train, ESTIMATORS[name](), features, label)
             if save_to:
                 saved = with_prefix(prefix, model) if prefix is not None else model
-                saved.write().overwrite().save(f"{save_to}/{name}")
+                saved.write().save(f"{save_to}/{name}")
             scored = score(model, test, keep=[F.col(label).alias("label")])
             results.append(per_class_metrics(scored, name))
     finally:

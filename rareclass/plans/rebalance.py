@@ -84,9 +84,9 @@ def build_rebalanced_with_model(spark: SparkSession, tables_dir: str, out_dir: s
     model, table = fitted_cleaning(spark, tables_dir)
     clean = cut_lineage(table)
     written = write_table(rebalanced_from(clean), f"{out}/rebalanced")
-    smote.provenance_counts(clean.withColumn("sign", F.lit("O"))).write.mode("overwrite").parquet(
+    smote.provenance_counts(clean.withColumn("sign", F.lit("O"))).write.parquet(
         f"{out}/class_counts_before")
-    smote.provenance_counts(written).write.mode("overwrite").parquet(f"{out}/class_counts_after")
+    smote.provenance_counts(written).write.parquet(f"{out}/class_counts_after")
     return model, written
 
 

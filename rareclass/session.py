@@ -38,5 +38,5 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     the original once.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return a reader of what was written."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return a reader of what was written."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)

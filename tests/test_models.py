@@ -69,6 +69,7 @@ def test_roundtrip_predictions_equal(spark, sf001):
 
 
 def test_invalid_requests_are_set_aside(spark):
+    # Made-up requests for the test.
     rows = [(1, 50.0, 0), (2, None, 0), (3, 130.0, 1), (4, 40.0, None), (5, 40.0, 3), (6, -1.0, 0)]
     df = spark.createDataFrame(rows, "request_id long, age double, hypertension int")
     valid, invalid = requests.split_valid(df)

@@ -21,6 +21,7 @@ def _run_once(query):
 
 def test_upsert_stream_equals_batch_after_restarts(spark, tmp_path):
     t = dt.datetime
+    # Made-up record versions for the test.
     rows = []
     for rid in range(40):
         rows.append((rid, t(2024, 1, 1 + rid % 20), t(2024, 1, 2 + rid % 20), rid % 2))
@@ -96,6 +97,7 @@ def test_score_stream_keeps_earliest_copy_and_drops_later_retries(spark, sf001,
 
     model_dir = train_scoring_model(spark, sf001, str(tmp_path / "model"))
     t = dt.datetime
+    # Made-up requests for the test.
     payload = ("Male", 60.0, 0, 0, "Yes", "Private", "Urban", 100.0, 25.0, "smokes")
     schema = ("request_id long, site_id long, sent_at timestamp, received_at timestamp, gender string, "
               "age double, hypertension int, heart_disease int, ever_married string, work_type string, "
