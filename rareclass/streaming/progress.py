@@ -1,0 +1,32 @@
+"""Per micro-batch throughput and latency of a streaming query, from its
+progress reports.
+
+Streaming progress is the Spark-side record of what each micro-batch did:
+rows read, rows per second and the time spent per phase.  One row per batch
+is kept, so the table grows with the number of batches, not with the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+PROGRESS_SCHEMA = ("run_id string, batch_id bigint, input_rows bigint, input_rows_per_second double, "
+                   "processed_rows_per_second double, batch_ms bigint, ms_per_row double")
+
+
+def progress_rows(query: StreamingQuery) -> list[tuple]:
+    """The progress reports a query still holds, one tuple per micro-batch with input."""
+    out = []
+    for p in query.recentProgress:
+        rows = int(p.numInputRows or 0)
+        duration = int((p.durationMs or {}).get("triggerExecution", 0))
+        if rows == 0:
+            continue
+        out.append((str(p.runId), int(p.batchId), rows, float(p.inputRowsPerSecond or 0.0),
+                    float(p.processedRowsPerSecond or 0.0), duration, duration / rows))
+    return out
+
+
+def progress_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, PROGRESS_SCHEMA)
