@@ -14,7 +14,7 @@ def start_upsert_stream(records: DataFrame, table_dir: str, checkpoint_dir: str,
     """Merge each micro-batch into the current-records table at ``table_dir``.
 
     Batch ``n`` writes snapshot ``n + 1`` from snapshot ``n`` and the batch, so
-    a replay rewrites the same snapshot; versions older than the stored one
+    a replay writes the same rows again; versions older than the stored one
     never replace it, however late they arrive.
     """
     spark = records.sparkSession
