@@ -10,15 +10,17 @@ from rareclass.sources.current_table import CurrentTable
 
 def start_upsert_stream(records: DataFrame, table_dir: str, checkpoint_dir: str,
                         key: str = "record_id", version: str = "updated_at",
-                        trigger: dict | None = None) -> StreamingQuery:
+                        compact_every: int = 8, trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch into the current-records table at ``table_dir``.
 
-    Batch ``n`` writes snapshot ``n + 1`` from snapshot ``n`` and the batch, so
-    a replay writes the same rows again; versions older than the stored one
-    never replace it, however late they arrive.
+    Batch ``n`` is merge ``n + 1``: it is appended as a delta, and every
+    ``compact_every`` merges the table is compacted into a snapshot, so a
+    batch costs work in proportion to its size.  A replay writes the same
+    rows again; versions older than the stored one never replace it, however
+    late they arrive.
     """
     spark = records.sparkSession
-    table = CurrentTable(spark, table_dir, key, version)
+    table = CurrentTable(spark, table_dir, key, version, compact_every)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, number=batch_id + 1)

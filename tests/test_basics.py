@@ -135,3 +135,16 @@ def test_quantiles_of_an_empty_feature_are_null(spark):
     rows = {(r["feature"], r["quantile"]): r["value"]
             for r in profile.approx_quantiles(df, ["a", "b"], [0.5, 0.99]).collect()}
     assert rows == {("a", 0.5): 2.0, ("a", 0.99): 3.0, ("b", 0.5): None, ("b", 0.99): None}
+
+
+def test_current_table_deltas_and_compaction(spark):
+    df = _versions(spark)
+    table = CurrentTable(spark, fresh_dir(spark, "test_deltas"), compact_every=3)
+    parts = [df.where(f"record_id = {i}") for i in (1, 2, 3)] + [df.where("record_id = 2 AND stroke = 1")]
+    numbers = [table.merge(p) for p in parts]
+    assert numbers == [1, 2, 3, 4]
+    assert table.merge(parts[-1], number=4) == 4
+    want = sorted(map(tuple, records.latest_versions(df).select(*df.columns).collect()))
+    assert sorted(map(tuple, table.read().select(*df.columns).collect())) == want
+    early = sorted(r["record_id"] for r in table.read(before=3).collect())
+    assert early == [1, 2]
