@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareclass.operators import matrix
-from rareclass.operators.neighbors import minority_seeds
 from rareclass.plans import sql_parts as q
 from rareclass.plans.cleaning import cleaned
 from rareclass.sources.tables import MATRIX_CELLS, MATRIX_SHAPES, MATRIX_TASKS, read_table

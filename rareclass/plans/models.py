@@ -7,20 +7,20 @@ of fit and test.  Metrics are reported per model by original label.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareclass.functions.text import norm_sql
-from rareclass.operators import models, neighbors, prepare, records, smote, split
+from rareclass.operators import models, prepare, split
 from rareclass.operators.evaluate import per_class_metrics
 from rareclass.plans.cleaning import CLEANING_INPUTS, labelled_current
 from rareclass.plans.rebalance import SMOTE, build_rebalanced_with_model, rebalanced_from
 from rareclass.session import cut_lineage, fresh_dir
 from rareclass.sources.tables import write_table
-from rareclass.spec import CATEGORICALS, FEATURE_SCALES, FEATURES
+from rareclass.spec import CATEGORICALS, FEATURES
 
 KEYS = ["id", "sample_no"]
 

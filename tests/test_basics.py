@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from rareclass.functions.draws import hash32, hash32_sql, unit_draw
