@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,26 +23,16 @@ def frequency_codes(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Replace categorical columns by frequency codes of their normalised values.
 
     ``columns`` maps an input column to its output name.  Codes run 0..n-1 by
-    falling count, ties by ascending value; NULL and unseen values get n.  All
-    code tables come from one aggregation; each is joined back on its value
-    (one row per distinct value, so Spark broadcasts it when it is small).
-    Only the number of codes per column reaches the Spark driver.
+    falling count, ties by ascending value; NULL and unseen values get n.  One
+    multi-column indexer fit counts all columns in a single aggregation, and
+    its transform is a lookup inside each task, with no join or shuffle.  Only
+    the code lists reach the Spark driver, as with any fitted indexer.
     """
-    from rareclass.operators.prepare import code_table
-
-    codes = code_table(df, list(columns)).select("column_name", "value", "code")
-    sizes = {r["column_name"]: r["n"] for r in
-             codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    out = df
-    for src, dst in columns.items():
-        table = codes.where(F.col("column_name") == src).select(
-            F.col("value").alias("_v"), F.col("code").alias("_code"))
-        out = (
-            out.withColumn("_v", norm(src)).join(table, "_v", "left")
-            .withColumn(dst, F.coalesce(F.col("_code"), F.lit(float(sizes.get(src, 0)))))
-            .drop("_v", "_code")
-        )
-    return out
+    normed_names = [f"_norm_{i}" for i in range(len(columns))]
+    normed = df.select("*", *[norm(src).alias(n) for src, n in zip(columns, normed_names)])
+    indexer = StringIndexer(inputCols=normed_names, outputCols=list(columns.values()),
+                            handleInvalid="keep", stringOrderType="frequencyDesc")
+    return indexer.fit(normed).transform(normed).drop(*normed_names)
 
 
 def _pair(a: str, b: str) -> Column:
