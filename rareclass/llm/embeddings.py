@@ -71,8 +71,9 @@ def _bucketed(distinct: DataFrame) -> DataFrame:
                     found[row] = key
             yield pa.array(found, pa.list_(pa.int64()))
 
-    return distinct.select("vec_id", "copies", "embedding", F.posexplode(keys("embedding")).alias("table", "key")).select(
-        F.xxhash64(F.size("embedding"), "table", "key").alias("bucket"), "table", "vec_id", "copies", "embedding")
+    return distinct.select("digest", F.size("embedding").alias("size"), keys("embedding").alias("keys")).select(
+        "digest", "size", F.posexplode("keys").alias("table", "key")).select(
+        F.xxhash64("size", "table", "key").alias("bucket"), "table", "digest")
 
 
 def _linked(least: float):
@@ -101,7 +102,8 @@ def _linked(least: float):
                 if len(together) > 1:
                     group[np.isin(group, together)] = together[0]
         found = np.flatnonzero(links)
-        return pa.table({"vec_id": ids[found], "links": links[found], "first": ids[group[found]]})
+        return pa.table({"digest": block["digest"].take(found), "vec_id": ids[found], "links": links[found],
+                         "first": ids[group[found]]})
 
     return link
 
@@ -121,14 +123,15 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
         rows.where("digest IS NOT NULL").groupBy("digest", "vec_id").agg(F.any_value("embedding").alias("embedding"))
         .groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"),
                                F.any_value("embedding").alias("embedding")), "distinct-vectors")
-    blocks = pair_blocks(_bucketed(distinct), "bucket", "vec_id", BLOCK)
+    buckets = cut_lineage(_bucketed(distinct), "vector-buckets")
+    blocks = pair_blocks(buckets, "bucket", "digest", BLOCK).join(distinct, "digest")
     links = cut_lineage(blocks.groupBy("bucket", "left_block", "right_block").applyInArrow(
-        _linked(least), "vec_id long, links long, first long"), "vector-links")
+        _linked(least), "digest struct<x:long,y:long>, vec_id long, links long, first long"), "vector-links")
     members = rows.where("digest IS NOT NULL").select("vec_id", "digest").distinct()
     same = members.join(distinct.select("digest", F.col("vec_id").alias("first")), "digest").select("vec_id", "first")
     components = connected_components(links.select("vec_id", "first").union(same).toDF("a", "b")).toDF("vec_id", "component")
-    counts = distinct.select("digest", "vec_id", "copies").join(
-        links.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left").select(
+    counts = distinct.select("digest", "copies").join(
+        links.groupBy("digest").agg(F.sum("links").alias("links")), "digest", "left").select(
         "digest", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     component = F.coalesce("component", "vec_id")
     return rows.drop("embedding").join(counts, "digest", "left").join(components, "vec_id", "left").select(

@@ -143,8 +143,8 @@ def _stars(ids: np.ndarray, groups: _Groups) -> pa.Table:
 
 def _bucket_links(sketches: DataFrame, least: float) -> DataFrame:
     """Links between documents whose band values meet and whose signatures agree."""
-    members = sketches.select("doc_id", "short", F.posexplode("bands").alias("band", "value")).select(
-        F.xxhash64("band", "value").alias("bucket"), "doc_id", "short")
+    members = sketches.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
+        F.xxhash64("band", "value").alias("bucket"), "doc_id")
 
     def link(block: pa.Table) -> pa.Table:
         ids = block.column("doc_id").to_numpy()
@@ -155,14 +155,12 @@ def _bucket_links(sketches: DataFrame, least: float) -> DataFrame:
                 groups.join(i, j)
         return _stars(ids, groups)
 
-    blocks = pair_blocks(members, "bucket", "doc_id", BUCKET_BLOCK)
+    blocks = pair_blocks(members, "bucket", "doc_id", BUCKET_BLOCK).join(sketches.select("doc_id", "short"), "doc_id")
     return blocks.groupBy("bucket", "left_block", "right_block").applyInArrow(link, "a long, b long")
 
 
 def _confirmed_links(clusters: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """Links of each cluster whose full sets are alike enough."""
-    texts = docs.select("doc_id", "text").join(clusters, "doc_id").select("cluster", "doc_id", "text")
-
     def link(block: pa.Table) -> pa.Table:
         ids = block.column("doc_id").to_numpy()
         sets = [shingles(text.as_py(), words_each) for text in block.column("text")]
@@ -180,7 +178,7 @@ def _confirmed_links(clusters: DataFrame, docs: DataFrame, words_each: int, perc
                     groups.join(i, j)
         return _stars(ids, groups)
 
-    blocks = pair_blocks(texts, "cluster", "doc_id", CLUSTER_BLOCK)
+    blocks = pair_blocks(clusters, "cluster", "doc_id", CLUSTER_BLOCK).join(docs.select("doc_id", "text"), "doc_id")
     return blocks.groupBy("cluster", "left_block", "right_block").applyInArrow(link, "a long, b long")
 
 
