@@ -163,6 +163,8 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageMod
                 if buckets is not None:
                     used, x = _frequencies(buckets)
                     rows.append((doc_id or 0, lang, used.astype(np.int32), (x * idf[used]).astype(np.float32)))
+        if not rows:
+            return
         rows.sort(key=lambda r: (r[0], r[1]))
         languages = sorted({r[1] for r in rows})
         number = {x: i for i, x in enumerate(languages)}
@@ -178,7 +180,7 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageMod
     sample = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"])
     row = sample.select("doc_id", "text", "lang").repartition(1).mapInArrow(
         train_once, "languages array<string>, weights binary, temperature double").first()
-    if row is None or not row.languages:
+    if row is None:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
     w = np.frombuffer(row.weights, dtype="<f4").reshape(BUCKETS + 1, -1)
     return LanguageModel(row.languages, w[:-1] * idf[:, None].astype("f4"), w[-1], row.temperature)

@@ -31,8 +31,8 @@ from rareclass.session import cut_lineage
 
 CAPACITY = 4096
 END_TOKEN = 1
-#: Cells of the length grid on which patterns are enumerated.
-GRID = 128
+#: Cells of the length grids on which patterns are enumerated; the plan with the fewest sequences counts.
+GRIDS = (32, 64, 128)
 #: Documents of one length are numbered in so many parts at once.
 PARTS = 256
 
@@ -128,9 +128,13 @@ class _Plan:
             self.keep_gap(room - length, sequence, used)
 
 
-def plan(histogram: dict[int, int], capacity: int = CAPACITY, grid: int = GRID) -> np.ndarray:
+def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
     """Where the documents of each length go: rows of (length, first, n, sequence, offset)."""
-    grid = min(grid, capacity)
+    best = min((_planned(histogram, capacity, min(grid, capacity)) for grid in GRIDS), key=lambda p: p.sequences)
+    return np.array(best.runs, dtype=np.int64).reshape(-1, 5)
+
+
+def _planned(histogram: dict[int, int], capacity: int, grid: int) -> _Plan:
     unit = capacity / grid
     cell_of = {length: int(np.ceil(length / unit)) for length in histogram}
     wanted = np.zeros(grid + 1)
@@ -143,7 +147,7 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY, grid: int = GRID)
         for i in np.argsort(-repeats, kind="stable").tolist():
             _repeat(out, np.repeat(np.arange(grid + 1), made[i].astype(int))[::-1].tolist(), int(repeats[i]), unit)
     out.best_fit()
-    return np.array(out.runs, dtype=np.int64).reshape(-1, 5)
+    return out
 
 
 def _repeat(out: _Plan, cells: list[int], times: int, unit: float) -> None:
