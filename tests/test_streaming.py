@@ -68,30 +68,33 @@ def test_intake_stream_equals_batch_and_ignores_resends(spark, sf001, tmp_path):
     assert len(got) == len(set(got)) and set(got) == want
 
 
-def test_hourly_counts_stream_late_rows_and_restart(spark, tmp_path):
+def test_hourly_counts_take_late_rows_and_count_replays_once(spark, tmp_path):
     t = dt.datetime
-    base = [(i, 7 if i % 3 else 9, t(2024, 5, 1, i % 5, 10), t(2024, 5, 1, i % 5, 11), i % 2, 0.4, "v")
-            for i in range(30)]
-    late = [(100, 7, t(2024, 4, 20, 3, 0), t(2024, 5, 2, 0, 0), 1, 0.9, "v")]
+    # Made-up predictions for the test; the last batch arrives months late.
     schema = ("request_id long, site_id long, sent_at timestamp, received_at timestamp, prediction int, "
               "prob_1 double, verdict string")
-    src, out, ckpt = str(tmp_path / "preds"), str(tmp_path / "counts"), str(tmp_path / "ckpt")
-    for part in (base, late):
-        spark.createDataFrame(part, schema).write.mode("append").parquet(src)
-        stream = spark.readStream.schema(schema).parquet(src)
-        _run_once(counts.start_verdict_counts(stream, out, ckpt))
-    got = {(r["site_id"], r["window_start"]): (r["requests"], r["positives"])
-           for r in counts.read_counts(spark, out).collect()}
-    all_rows = spark.createDataFrame(base + late, schema)
-    want = {(r["site_id"], r["w"]): (r["n"], r["p"]) for r in all_rows.groupBy(
-        "site_id", F.date_trunc("hour", "sent_at").alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("prediction").alias("p")).collect()}
-    assert got == want
+    rows = [(i, 7 if i % 3 else 9, t(2024, 5, 1, i % 5, 10), t(2024, 5, 1, i % 5, 11), i % 2, 0.4, "v")
+            for i in range(30)]
+    late = [(100, 7, t(2023, 11, 20, 3, 0), t(2024, 5, 2, 0, 0), 1, 0.9, "v"),
+            (101, 7, t(2024, 5, 1, 1, 59), t(2024, 5, 2, 0, 0), 1, 0.9, "v")]
+    want = {(7 if i % 3 else 9, t(2024, 5, 1, i % 5)): [0, 0] for i in range(30)} | {(7, t(2023, 11, 20, 3)): [1, 1]}
+    for i in range(30):
+        want[7 if i % 3 else 9, t(2024, 5, 1, i % 5)][0] += 1
+        want[7 if i % 3 else 9, t(2024, 5, 1, i % 5)][1] += i % 2
+    want[7, t(2024, 5, 1, 1)][0] += 1
+    want[7, t(2024, 5, 1, 1)][1] += 1
+    for name, batches in (("a", [rows, late]), ("b", [late, rows[::2], rows[1::2]])):
+        table = counts.counts_table(spark, str(tmp_path / name))
+        for number, batch in enumerate(batches):
+            for _ in range(2 if number == 0 else 1):   # the first batch is replayed
+                table.write(number, counts.hourly_counts(spark.createDataFrame(batch, schema)))
+        got = {(r["site_id"], r["window_start"]): [r["requests"], r["positives"]]
+               for r in counts.read_counts(spark, str(tmp_path / name)).collect()}
+        assert got == want
 
 
 def test_score_stream_keeps_earliest_copy_and_drops_later_retries(spark, sf001, tmp_path):
-    from pyspark.ml import PipelineModel
-
+    from rareclass.operators.models import load_model
     from rareclass.plans.scoring import train_scoring_model
     from rareclass.streaming import scoring as stream_scoring
 
@@ -114,4 +117,6 @@ def test_score_stream_keeps_earliest_copy_and_drops_later_retries(spark, sf001,
         _run_once(stream_scoring.start_score_stream(stream, model_dir, out, ckpt))
     rows = {r["request_id"]: r["received_at"] for r in stream_scoring.read_predictions(spark, out).collect()}
     assert rows == {1: t(2024, 1, 1, 0, 1), 2: t(2024, 1, 1, 0, 2), 3: t(2024, 1, 3)}
-    assert PipelineModel.load(model_dir) is not None
+    assert load_model(spark, model_dir) is not None
+    counted = {r["site_id"]: r["requests"] for r in counts.read_counts(spark, out).collect()}
+    assert counted == {7: 2, 8: 1}
