@@ -3,8 +3,8 @@
 All pairs are computed by one aggregation (``covar_samp`` and ``stddev_samp``
 per pair, each merged across partitions with numerically stable co-moment
 updates), so the table is scanned once however many columns there are.  A
-constant column has deviation 0: its correlations are NULL off the diagonal,
-and the diagonal is 1.
+constant column, known by equal extremes (its merged deviation may be tiny but
+not 0), has NULL correlations off the diagonal, and the diagonal is 1.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ def frequency_codes(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 def _pair(a: str, b: str) -> Column:
     if a == b:
         return F.lit(1.0)
-    return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return F.when(varies, F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b)))
 
 
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:

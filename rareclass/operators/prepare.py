@@ -118,11 +118,12 @@ def standardize(df: DataFrame, features: Sequence[str], key: str = "id",
     """z-scores with the sample deviation of each feature's non-null values.
 
     The means and deviations are fitted statistics (two numbers per feature)
-    and come to the Spark driver as a scaler's would; a deviation that is 0 or
-    undefined gives 0 for every non-null value, and NULL stays NULL.
+    and come to the Spark driver as a scaler's would; a constant column or
+    an undefined deviation gives 0 for every non-null value, and NULL stays NULL.
     """
-    stats = df.agg(*[x for f in features for x in (F.avg(f).alias(f"m_{f}"),
-                                                    F.stddev_samp(f).alias(f"s_{f}"))]).first()
+    stats = df.agg(*[x for f in features for x in (
+        F.avg(f).alias(f"m_{f}"),
+        F.when(F.min(f) < F.max(f), F.stddev_samp(f)).alias(f"s_{f}"))]).first()
     cols = [F.col(key)]
     for f in features:
         m, s = stats[f"m_{f}"], stats[f"s_{f}"]

@@ -47,7 +47,7 @@ def _rule(column: str) -> Column:
     else:
         bad = F.lit(False)
     if column in ALLOWED_CATEGORIES:
-        unknown = ~norm(c).isin(*ALLOWED_CATEGORIES[column])
+        unknown = c.isNotNull() & ~F.coalesce(norm(c), F.lit("")).isin(*ALLOWED_CATEGORIES[column])
     else:
         unknown = F.lit(False)
     return (F.when(missing, "missing")
@@ -59,7 +59,7 @@ def rule_violations(records: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per record and column that breaks a rule, naming the first rule
     that applies: missing, out_of_range or unknown_category.
 
-    Case and spacing of categories never count.  NaN compares above every
+    Case and spacing of categories never count; a blank one is unknown.  NaN compares above every
     number, so a NaN age or glucose reads as out of range.
     """
     checks = F.array(*[

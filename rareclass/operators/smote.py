@@ -59,7 +59,11 @@ def smote_samples(knn: DataFrame, features: Sequence[str], n: int = 10, seed: in
 def rebalance(clean: DataFrame, samples: DataFrame, scales: dict, key: str = "id",
               label: str = "stroke") -> DataFrame:
     """All cleaned rows unchanged (``sample_no`` 0, sign ``O``) plus the
-    synthetic rows rounded half away from zero (sign ``N``)."""
+    synthetic rows rounded half away from zero (sign ``N``).
+
+    Columns keep the metadata of the cleaned table, by which trees know the
+    category codes among them.
+    """
     features = list(scales)
     originals = clean.select(
         key, F.lit(0).alias("sample_no"), F.col(label).cast("int").alias(label),
@@ -69,7 +73,10 @@ def rebalance(clean: DataFrame, samples: DataFrame, scales: dict, key: str = "id
         key, "sample_no", F.col(label).cast("int").alias(label),
         *[round_half_away(f, scales[f]).alias(f) for f in features], F.lit("N").alias("sign"),
     )
-    return originals.unionByName(synthetic)
+    both = originals.unionByName(synthetic)
+    for f in features:
+        both = both.withMetadata(f, clean.schema[f].metadata)
+    return both
 
 
 def provenance_counts(rebalanced: DataFrame, label: str = "stroke") -> DataFrame:

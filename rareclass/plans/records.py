@@ -107,7 +107,7 @@ def _violation_sql() -> str:
             bad = "false"
         if c in quality.ALLOWED_CATEGORIES:
             allowed = ", ".join(f"'{v}'" for v in quality.ALLOWED_CATEGORIES[c])
-            unknown = f"{q.norm(c)} NOT IN ({allowed})"
+            unknown = f"{c} IS NOT NULL AND coalesce({q.norm(c)}, '') NOT IN ({allowed})"
         else:
             unknown = "false"
         parts.append(

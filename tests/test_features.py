@@ -277,3 +277,24 @@ def test_metrics_on_built_predictions(spark):
     no_pos = p.where("label = 0").withColumnRenamed("model", "m")
     m = evaluate.per_class_metrics(no_pos.where("m = 'm1'"), "m1").collect()[0]
     assert m["positive_accuracy"] is None and m["test_rows"] == 2
+
+
+@pytest.mark.parametrize("constant", [1.0, 107.6])
+def test_constant_columns_have_no_correlation_and_zero_scores(spark, constant):
+    from rareclass.operators import correlation, prepare
+
+    df = spark.range(0, 1000, 1, 4).select("id", F.lit(constant).alias("c"), F.col("id").cast("double").alias("x"))
+    pairs = {(r["col_a"], r["col_b"]): r["corr"] for r in correlation.correlation_pairs(df, ["c", "x"]).collect()}
+    assert pairs == {("c", "c"): 1.0, ("x", "x"): 1.0, ("c", "x"): None, ("x", "c"): None}
+    assert {r["z_c"] for r in prepare.standardize(df, ["c", "x"]).collect()} == {0.0}
+
+
+def test_blank_category_is_unknown(spark):
+    from rareclass.operators import quality
+
+    row = {c: 1 for c in quality.CHECK_ORDER} | {"record_id": 1, "gender": "  ", "ever_married": "yes ",
+           "work_type": "Private", "Residence_type": "URBAN", "smoking_status": None, "bmi": 20.0,
+           "avg_glucose_level": 90.0}
+    kinds = {c: "string" for c in quality.ALLOWED_CATEGORIES} | {"bmi": "double", "avg_glucose_level": "double"}
+    df = spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} {kinds.get(c, 'long')}" for c in row))
+    assert [tuple(r) for r in quality.rule_violations(df).collect()] == [(1, "gender", "unknown_category")]
