@@ -1,6 +1,6 @@
 """Run one job by name and write its result as Parquet.
 
-    python -m rareclass JOB TABLES_DIR OUTPUT_DIR
+    python -m rareclass JOB TABLES_DIR OUTPUT_DIR [--model-dir FOLDER]
 
 The session comes from ``spark-submit`` or the local defaults; the shared
 folder for intermediate tables is ``spark.checkpoint.dir``.
@@ -33,6 +33,7 @@ JOBS = {
         matrix.matrix_multiply, matrix.feature_gram_matrix,
         models.train_decision_tree, models.train_random_forest, models.train_logistic,
         models.compare_models, models.train_raw_forest, models.train_only_rebalance_eval,
+        models.smote_train_only_counts,
         models.score_holdout, models.logistic_coefficients,
         scoring.score_batch, scoring.model_roundtrip,
         intake.ingest_health_csv, intake.csv_inferred_schema, intake.intake_file_counts,
@@ -45,10 +46,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
     parser.add_argument("output_dir")
+    parser.add_argument("--model-dir", help="saved model for score_batch, instead of training one")
     args = parser.parse_args(argv)
+    if args.model_dir and args.job != "score_batch":
+        parser.error("--model-dir goes with score_batch")
+    options = {"model_dir": args.model_dir} if args.model_dir else {}
     spark = SparkSession.builder.appName(f"rareclass-{args.job}").getOrCreate()
     # The output folder must not exist yet: nothing already there is replaced.
-    JOBS[args.job](spark, args.tables_dir).write.parquet(args.output_dir)
+    JOBS[args.job](spark, args.tables_dir, **options).write.parquet(args.output_dir)
 
 
 if __name__ == "__main__":

@@ -11,6 +11,8 @@ scores raw records.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -19,11 +21,13 @@ from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegressio
                                        RandomForestClassifier)
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareclass.spec import FEATURES
 
+# Identify the rows of a rebalanced table.
+KEYS = ("id", "sample_no")
 LABEL_CODE = "indexedLabel"
 FEATURE_VECTOR = "indexedFeatures"
 
@@ -72,7 +76,7 @@ def stable_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fit_model(train: DataFrame, estimator, features: Sequence[str] = FEATURES,
               label: str = "stroke", prefix: Sequence[Transformer] = (),
-              keys: Sequence[str] | None = ("id", "sample_no")) -> PipelineModel:
+              keys: Sequence[str] | None = KEYS) -> PipelineModel:
     """Fit label codes, assembler, classifier and label decoder on ``train``.
 
     ``prefix`` holds already fitted stages (such as cleaning) that run first;
@@ -121,22 +125,42 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str], positive: st
     ).withColumn("prediction", F.when(F.col("prob_1") > F.col("prob_0"), 1).otherwise(0).cast("int"))
 
 
+def save_model(model: PipelineModel, folder: str) -> None:
+    """Save a model as the newest version in ``folder``; earlier versions stay readable."""
+    model.write().save(f"{folder}/saved={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """Load the newest finished version saved in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [status.getPath() for status in (files.listStatus(root) if files.exists(root) else [])]
+    done = [p.toString() for p in versions if p.getName().startswith("saved=")
+            and files.exists(jvm.org.apache.hadoop.fs.Path(p, "stages"))]
+    if not done:
+        raise FileNotFoundError(f"no saved model in {folder}")
+    return PipelineModel.load(max(done))
+
+
 def train_and_evaluate(train: DataFrame, test: DataFrame, names: Sequence[str],
                        prefix: PipelineModel | None = None, save_to: str | None = None,
                        features: Sequence[str] = FEATURES, label: str = "stroke") -> DataFrame:
     """Fit each named model on ``train``, save it (with the cleaning prefix, if
-    given) in a new folder below ``save_to``, and report per-class accuracy on
+    given) as the newest version below ``save_to``, and report per-class accuracy on
     ``test``, one row per model."""
     from rareclass.operators.evaluate import per_class_metrics
 
+    if all(k in train.columns for k in KEYS):
+        train = stable_order(train, KEYS)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     results = []
     try:
         for name in names:
-            model = fit_model(train, ESTIMATORS[name](), features, label)
+            model = fit_model(train, ESTIMATORS[name](), features, label, keys=None)
             if save_to:
                 saved = with_prefix(prefix, model) if prefix is not None else model
-                saved.write().save(f"{save_to}/{name}")
+                save_model(saved, f"{save_to}/{name}")
             scored = score(model, test, keep=[F.col(label).alias("label")])
             results.append(per_class_metrics(scored, name))
     finally:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareclass.functions.text import norm_sql
-from rareclass.operators import models, prepare, split
+from rareclass.operators import models, prepare, smote, split
 from rareclass.operators.evaluate import per_class_metrics
 from rareclass.plans.cleaning import CLEANING_INPUTS, labelled_current
 from rareclass.plans.rebalance import SMOTE, build_rebalanced_with_model, rebalanced_from
@@ -56,13 +56,17 @@ def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train tree, forest and logistic model on one shared split, save each with
-    its cleaning stages, and write and return the metrics table."""
-    out = out_dir or fresh_dir(spark, "compare_models")
-    cleaning, train, test = split_rebalanced(spark, tables_dir, out)
+    its cleaning stages, and write and return the metrics table.
+
+    Models go to ``<out_dir>/models/<name>`` as new versions, so later runs may
+    use the same folder; ``scoring.score_batch`` takes such a model folder.
+    """
+    run = fresh_dir(spark, "compare_models")
+    cleaning, train, test = split_rebalanced(spark, tables_dir, run)
     test = cut_lineage(test)
     metrics = models.train_and_evaluate(train, test, list(models.ESTIMATORS), prefix=cleaning,
-                                        save_to=f"{out}/models")
-    return write_table(metrics, f"{out}/metrics")
+                                        save_to=f"{out_dir or run}/models")
+    return write_table(metrics, f"{run}/metrics")
 
 
 def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +100,7 @@ def train_raw_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Control run: a forest on raw ten-attribute records without rebalancing."""
     cur = labelled_current(spark, tables_dir)
     cur = cur.where(" AND ".join(f"{c} IS NOT NULL" for c in RAW_NUMBERS))
-    parts = split.stratified_split(cur, ["record_id"], "stroke")
+    parts = cut_lineage(split.stratified_split(cur, ["record_id"], "stroke"))
     train = parts.where(F.col("split") == "train")
     test = parts.where(F.col("split") == "test")
     prep = raw_forest_pipeline().fit(train)
@@ -124,6 +128,14 @@ def train_only_rebalance_eval(spark: SparkSession, tables_dir: str) -> DataFrame
     return per_class_metrics(scored, "decision_tree_train_only")
 
 
+def smote_train_only_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows by class and provenance after cleaning and oversampling the training part by itself."""
+    cur = labelled_current(spark, tables_dir).select(*CLEANING_INPUTS)
+    train = cut_lineage(split.stratified_split(cur, ["record_id"], "stroke").where(F.col("split") == "train"))
+    clean = cut_lineage(prepare.clean_table(prepare.fit_cleaning(train), train))
+    return smote.provenance_counts(rebalanced_from(clean, SMOTE))
+
+
 def logistic_coefficients(spark: SparkSession, tables_dir: str, reg: float = 0.3,
                           elastic_net: float = 0.8) -> DataFrame:
     """Converged elastic-net logistic coefficients of the cleaned table, on the

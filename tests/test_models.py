@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rareclass.operators import models, requests
@@ -49,7 +48,7 @@ def test_tree_and_forest_beat_majority_rate(compared, spark):
 
 def test_saved_pipeline_scores_raw_requests_like_fitted(compared, spark, sf001):
     out, _ = compared
-    loaded = PipelineModel.load(f"{out}/models/decision_tree")
+    loaded = models.load_model(spark, f"{out}/models/decision_tree")
     reqs, _ = requests.split_valid(requests.first_copies(read_table(spark, sf001, SCORE_REQUESTS)))
     scored = scoring.score_requests(loaded, reqs)
     rows = scored.collect()
@@ -116,3 +115,32 @@ def test_holdout_rows_are_the_test_part(spark, sf001):
     rows = model_jobs.score_holdout(spark, sf001).collect()
     assert rows and all(0 <= r["prob_1"] <= 1 and math.isclose(r["prob_0"] + r["prob_1"], 1.0) for r in rows)
     assert len({(r["id"], r["sample_no"]) for r in rows}) == len(rows)
+
+
+def test_training_part_alone_is_rebalanced(spark, sf0001):
+    from rareclass.plans import rebalance
+
+    part = {(r["stroke"], r["sign"]): r["rows"] for r in model_jobs.smote_train_only_counts(spark, sf0001).collect()}
+    whole = {(r["stroke"], r["sign"]): r["rows"] for r in rebalance.rebalance_class_counts(spark, sf0001).collect()}
+    assert set(part) <= set(whole) and 0.6 < part[0, "O"] / whole[0, "O"] < 0.8
+    assert part[1, "N"] % 10 == 0 and part[1, "N"] <= 10 * part[1, "O"]
+
+
+def test_holdout_accuracy_is_that_of_the_trained_tree(spark, sf0001):
+    rows = model_jobs.score_holdout(spark, sf0001).collect()
+    tree = model_jobs.train_decision_tree(spark, sf0001).collect()[0]
+    right = sum(r["prediction"] == r["label"] for r in rows)
+    assert right / len(rows) == pytest.approx(tree["accuracy"], abs=1e-6)
+
+
+def test_models_are_saved_twice_and_score_without_training(spark, sf0001, tmp_path, monkeypatch):
+    from rareclass.plans import rebalance, scoring
+
+    folder = str(tmp_path / "compared")
+    first = sorted(map(tuple, model_jobs.compare_models(spark, sf0001, folder).collect()))
+    assert sorted(map(tuple, model_jobs.compare_models(spark, sf0001, folder).collect())) == first
+    monkeypatch.setattr(scoring, "train_scoring_model", None)
+    assert scoring.score_batch(spark, sf0001, f"{folder}/models/decision_tree").count() > 0
+    table = rebalance.build_rebalanced(spark, sf0001)
+    for code in ("indexedWork", "indexedSmoking"):
+        assert table.schema[code].metadata["ml_attr"]["type"] == "nominal"
