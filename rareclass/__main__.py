@@ -12,12 +12,12 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from rareclass.plans import cleaning, correlation, intake, matrix, models, rebalance, records, scoring
+from rareclass.plans import cleaning, correlation, intake, matrix, models, rebalance, records, scoring, studies
 
 JOBS = {
     fn.__name__: fn
     for fn in (
-        records.upsert_health_records, records.record_version_counts, records.null_profile,
+        records.upsert_health_records, records.merge_deliveries, records.record_version_counts, records.null_profile,
         records.class_counts, records.class_rates_by_site, records.approx_distinct_records_by_site,
         records.record_quality_violations, records.category_stroke_rates, records.category_modes,
         cleaning.clean_encode_records, cleaning.category_codes, cleaning.impute_mean,
@@ -36,6 +36,8 @@ JOBS = {
         models.smote_train_only_counts,
         models.score_holdout, models.logistic_coefficients,
         scoring.score_batch, scoring.model_roundtrip,
+        studies.compare_rebalancing, studies.backtest_saved_model, studies.risk_band_report,
+        studies.explain_decision_tree, studies.tune_logistic, studies.request_drift,
         intake.ingest_health_csv, intake.csv_inferred_schema, intake.intake_file_counts,
     )
 }

@@ -6,7 +6,7 @@ one row per model and scored row.  Every metric is one grouped aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rareclass.spec import NEGATIVE_VERDICT, POSITIVE_VERDICT
@@ -69,15 +69,18 @@ def prediction_verdict(preds: DataFrame, positive: int = 1, key: str = "id") ->
     )
 
 
-def per_class_metrics(scored: DataFrame, model: str, label: str = "label",
-                      prediction: str = "prediction", positive: int = 1) -> DataFrame:
-    """One row: overall accuracy, accuracy among positives (NULL without any),
-    accuracy among negatives, and test rows."""
+def class_metrics(label: str = "label", prediction: str = "prediction", positive: int = 1) -> list[Column]:
+    """Aggregates: overall accuracy, accuracy among positives and among
+    negatives (NULL without any), and test rows."""
     hit = (F.col(prediction) == F.col(label)).cast("double")
-    return scored.agg(
+    return [
         F.avg(hit).alias("accuracy"),
         F.avg(F.when(F.col(label) == positive, hit)).alias("positive_accuracy"),
         F.avg(F.when(F.col(label) != positive, hit)).alias("negative_accuracy"),
         F.count(F.lit(1)).alias("test_rows"),
-    ).select(F.lit(model).alias("model"), "accuracy", "positive_accuracy", "negative_accuracy",
-             "test_rows")
+    ]
+
+
+def per_class_metrics(scored: DataFrame, model: str) -> DataFrame:
+    """The metrics of one model's labelled predictions, in one row."""
+    return scored.agg(*class_metrics()).select(F.lit(model).alias("model"), "*")

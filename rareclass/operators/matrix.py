@@ -20,6 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Parts of each inner index that are multiplied apart.
+PARTS = 8
+
 
 def valid_cells(cells: DataFrame, shapes: DataFrame) -> DataFrame:
     """Cells inside their matrix's declared shape."""
@@ -93,6 +96,16 @@ def _nonzero(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum("value").alias("value")).where(F.col("value") != 0)
 
 
+def _dealt(cells: DataFrame, by: str) -> DataFrame:
+    """Deal the cells of every inner index into parts, so that a dense one isn't multiplied in one task."""
+    return cells.withColumn("part", F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int"))
+
+
+def _copied(cells: DataFrame) -> DataFrame:
+    """The other operand's cells, once for each part."""
+    return cells.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
 def add(tasks: DataFrame, cells: DataFrame) -> DataFrame:
     """``alpha*A + beta*B`` per fitting add task."""
     t = tasks.where((F.col("op") == "add") & F.col("fits"))
@@ -108,7 +121,7 @@ def gram(tasks: DataFrame, cells: DataFrame) -> DataFrame:
     left = a.select("task_id", F.col("i").alias("r"), F.col("j").alias("p"), F.col("value").alias("x"))
     right = (cells.join(t.select("task_id", F.col("a_id").alias("mat_id")), "mat_id")
              .select("task_id", F.col("i").alias("r"), F.col("j").alias("q"), F.col("value").alias("y")))
-    prods = left.join(right, ["task_id", "r"]).select(
+    prods = _dealt(left, "p").join(_copied(right), ["task_id", "r", "part"]).select(
         "task_id", F.col("p").alias("i"), F.col("q").alias("j"), (F.col("x") * F.col("y")).alias("value"))
     return _nonzero(prods, ["task_id", "i", "j"])
 
@@ -133,7 +146,7 @@ def gemm(tasks: DataFrame, cells: DataFrame) -> DataFrame:
                                                       F.col("value").alias("av"))
     b = (cells.join(live.select("task_id", F.col("b_id").alias("mat_id")), "mat_id")
          .select("task_id", F.col("i").alias("t"), "j", F.col("value").alias("bv")))
-    ab = a.join(b, ["task_id", "t"]).select("task_id", "i", "j", (F.col("av") * F.col("bv")).alias("value"))
+    ab = _dealt(a, "i").join(_copied(b), ["task_id", "t", "part"]).select("task_id", "i", "j", (F.col("av") * F.col("bv")).alias("value"))
     c = _operand(t.where(F.col("c_id").isNotNull() & (F.col("beta") != 0)), cells, "c_id", "beta")
     return _nonzero(ab.unionByName(c), ["task_id", "i", "j"])
 

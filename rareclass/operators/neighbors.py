@@ -253,7 +253,8 @@ def knn_approx(seeds: DataFrame, features: Sequence[str], k: int = 5, chunk_size
     pairs = None
     for shift in shifts:
         chunks = zorder_chunks(vectors, features, lows, highs, chunk_size, shift, n_vectors)
-        p = _vector_pairs(chunks, chunks, ["chunk"], features)
+        # The closest of each pass suffice, and only they are shuffled.
+        p = _top_vectors_with_ties(_vector_pairs(chunks, chunks, ["chunk"], features), k)
         pairs = p if pairs is None else pairs.unionByName(p)
     first = cut_lineage(_top_vectors_with_ties(pairs.dropDuplicates(["a_vec", "b_vec"]), k), "knn_candidates")
     edges = first.select("a_vec", "b_vec")

@@ -50,6 +50,21 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = "record
     return latest_versions(merged, key, version)
 
 
+def merge_changes(current: DataFrame | None, delivery: DataFrame, spec: RecordSpec = RecordSpec()) -> DataFrame:
+    """What merging ``delivery`` into ``current`` changes, in one row: rows received, ids
+    that are new, updated and unchanged, and ids in the table afterwards."""
+    sent = delivery.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"), F.max(spec.version).alias("sent"))
+    known = (delivery.where(F.lit(False)) if current is None else current).select(
+        spec.key, F.col(spec.version).alias("stored"))
+    new, old = F.col("stored").isNull(), F.col("sent").isNotNull() & F.col("stored").isNotNull()
+    return sent.join(known, spec.key, "full").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("received_rows"),
+        F.count(F.when(new, 1)).alias("new_records"),
+        F.count(F.when(old & (F.col("sent") > F.col("stored")), 1)).alias("updated_records"),
+        F.count(F.when(old & (F.col("sent") <= F.col("stored")), 1)).alias("unchanged_records"),
+        F.count(F.lit(1)).alias("table_records"))
+
+
 def version_counts(records: DataFrame, spec: RecordSpec = RecordSpec()) -> DataFrame:
     """Per key with more than one stored row: rows, distinct versions, exact copies,
     first and last arrival, and whether the non-null labels disagree."""

@@ -111,20 +111,26 @@ def train_raw_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_class_metrics(scored, "raw_forest")
 
 
-def train_only_rebalance_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Honest holdout: split first, fit cleaning and SMOTE on the training part
-    only, and test the tree on untouched original rows."""
+def untouched_holdout(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Split first and fit cleaning on the training part only: cleaned training rows and cleaned test rows.
+
+    Rows with a null age or hypertension are in neither part; cleaning fills the other features.
+    """
     cur = (labelled_current(spark, tables_dir).select(*CLEANING_INPUTS)
            .where("age IS NOT NULL AND hypertension IS NOT NULL"))
     parts = cut_lineage(split.stratified_split(cur, ["record_id"], "stroke"))
-    train_raw = parts.where(F.col("split") == "train")
-    test_raw = parts.where(F.col("split") == "test")
-    cleaning = prepare.fit_cleaning(train_raw)
-    clean_train = cut_lineage(prepare.clean_table(cleaning, train_raw))
-    clean_test = prepare.clean_table(cleaning, test_raw)
-    train = models.complete_rows(rebalanced_from(clean_train, SMOTE))
-    model = models.fit_model(train, models.decision_tree())
-    scored = models.score(model, models.complete_rows(clean_test), keep=[F.col("stroke").alias("label")])
+    cleaning = prepare.fit_cleaning(parts.where(F.col("split") == "train"))
+    train, test = (cut_lineage(prepare.clean_table(cleaning, parts.where(F.col("split") == part)))
+                   for part in ("train", "test"))
+    return train, test
+
+
+def train_only_rebalance_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Honest holdout: clean and oversample the training part only, and test
+    the tree on untouched original rows."""
+    train, test = untouched_holdout(spark, tables_dir)
+    model = models.fit_model(cut_lineage(rebalanced_from(train, SMOTE)), models.decision_tree())
+    scored = models.score(model, test, keep=[F.col("stroke").alias("label")])
     return per_class_metrics(scored, "decision_tree_train_only")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rareclass.functions.months import month_bounds, utc_month
 from rareclass.operators import profile, quality, records
 from rareclass.plans import sql_parts as q
 from rareclass.session import fresh_dir
@@ -19,14 +20,46 @@ def health_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, HEALTH_RECORDS)
 
 
-def upsert_health_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+#: A table that takes many deliveries is rewritten once in so many merges.
+COMPACT_EVERY = 8
+
+
+def upsert_health_records(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the appended records into a persistent current-records table and
-    return the table: per record_id the row with the greatest updated_at."""
-    table = CurrentTable(spark, fresh_dir(spark, "current_records"))
+    return the table: per record_id the row with the greatest updated_at.
+
+    ``table_dir`` names the table's folder, whether it exists or not; without
+    it, a new table is made.  Merging the same records again changes nothing.
+    """
+    table = CurrentTable(spark, table_dir or fresh_dir(spark, "current_records"),
+                         compact_every=COMPACT_EVERY if table_dir else 1)
     number = table.merge(health_records(spark, tables_dir))
     return table.read(before=number + 1)
 
 
+def merge_deliveries(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the records of each month of arrival, in order, into one table; return what each delivery changed.
+
+    Months are read by their bounds, which prunes a table stored in order of
+    arrival.  Each delivery's log row is written before its merge.
+    """
+    run, stored = fresh_dir(spark, "deliveries"), health_records(spark, tables_dir)
+    table = CurrentTable(spark, table_dir or f"{run}/current", compact_every=COMPACT_EVERY)
+    months = sorted(r[0] for r in stored.select(utc_month(SPEC.arrival)).distinct().collect())
+    for month in months:
+        start, end = month_bounds(month)
+        delivery = stored.where((F.col(SPEC.arrival) >= F.lit(start)) & (F.col(SPEC.arrival) < F.lit(end)))
+        records.merge_changes(table.read(), delivery, SPEC).select(
+            F.lit(month).alias("delivery"), "*").write.parquet(f"{run}/log/{month}")
+        table.merge(delivery)
+    return spark.read.schema(DELIVERY_LOG).parquet(*[f"{run}/log/{month}" for month in months]) if months else \
+        spark.createDataFrame([], DELIVERY_LOG)
+
+
+DELIVERY_LOG = ("delivery string, received_rows bigint, new_records bigint, updated_records bigint, "
+                "unchanged_records bigint, table_records bigint")
+
+
 CURRENT_RECORDS_SQL = q.with_current("SELECT * FROM cur")
 
 

@@ -21,22 +21,22 @@ def compared(spark, sf001):
     return out, metrics
 
 
-def test_compare_models_gates(compared, spark):
-    out, metrics = compared
+def test_compare_models_gates(compared):
+    _, metrics = compared
     assert set(metrics) == {"decision_tree", "random_forest", "logistic"}
     assert len({m["test_rows"] for m in metrics.values()}) == 1
-    split = spark.read.parquet(f"{out}/data/rebalanced")
     for name in ("decision_tree", "random_forest"):
         m = metrics[name]
         assert m["accuracy"] > 0.7 and m["positive_accuracy"] > 0 and m["negative_accuracy"] > 0.7
     assert metrics["logistic"]["accuracy"] > 0.7
-    assert split.count() > 0
 
 
-def test_tree_and_forest_beat_majority_rate(compared, spark):
-    out, metrics = compared
-    rebalanced = spark.read.parquet(f"{out}/data/rebalanced")
+def test_tree_and_forest_beat_majority_rate(compared, spark, sf001):
     from rareclass.operators import split
+    from rareclass.plans import rebalance
+
+    _, metrics = compared
+    rebalanced = rebalance.build_rebalanced(spark, sf001)
     test = models.complete_rows(split.stratified_split(rebalanced, ["id", "sample_no"], "stroke")).where(
         "split = 'test'")
     n = test.count()
