@@ -20,10 +20,6 @@ def health_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, HEALTH_RECORDS)
 
 
-#: A table that takes many deliveries is rewritten once in so many merges.
-COMPACT_EVERY = 8
-
-
 def upsert_health_records(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the appended records into a persistent current-records table and
     return the table: per record_id the row with the greatest updated_at.
@@ -31,8 +27,7 @@ def upsert_health_records(spark: SparkSession, tables_dir: str, table_dir: str |
     ``table_dir`` names the table's folder, whether it exists or not; without
     it, a new table is made.  Merging the same records again changes nothing.
     """
-    table = CurrentTable(spark, table_dir or fresh_dir(spark, "current_records"),
-                         compact_every=COMPACT_EVERY if table_dir else 1)
+    table = CurrentTable(spark, table_dir or fresh_dir(spark, "current_records"))
     number = table.merge(health_records(spark, tables_dir))
     return table.read(before=number + 1)
 
@@ -44,7 +39,7 @@ def merge_deliveries(spark: SparkSession, tables_dir: str, table_dir: str | None
     arrival.  Each delivery's log row is written before its merge.
     """
     run, stored = fresh_dir(spark, "deliveries"), health_records(spark, tables_dir)
-    table = CurrentTable(spark, table_dir or f"{run}/current", compact_every=COMPACT_EVERY)
+    table = CurrentTable(spark, table_dir or f"{run}/current")
     months = sorted(r[0] for r in stored.select(utc_month(SPEC.arrival)).distinct().collect())
     for month in months:
         start, end = month_bounds(month)

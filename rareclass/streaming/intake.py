@@ -33,8 +33,10 @@ def start_intake_stream(spark: SparkSession, watch_dir: str, out_dir: str, check
     quarantined = BatchTable(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         records_out.write(batch_id, batch.where(F.col("reason").isNull()).select(*intake.RECORD_TYPES))
         quarantined.write(batch_id, intake.quarantine(batch))
+        batch.unpersist()
 
     writer = fresh.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -108,7 +108,10 @@ def test_score_stream_keeps_earliest_copy_and_drops_later_retries(spark, sf001,
     first = [(1, 7, t(2024, 1, 1), t(2024, 1, 1, 0, 5), *payload),     # a retry, stored first
              (1, 7, t(2024, 1, 1), t(2024, 1, 1, 0, 1), *payload),     # the earliest copy
              (2, 7, t(2024, 1, 1), t(2024, 1, 1, 0, 2), *payload)]
+    ageless = ("Male", None, *payload[2:])
+    first += [(4, 8, t(2024, 1, 1), t(2024, 1, 1, 0, 3), *ageless)]
     later = [(2, 7, t(2024, 1, 1), t(2024, 1, 3), *payload),           # a retry days later
+             (4, 8, t(2024, 1, 1), t(2024, 1, 3), *ageless),
              (3, 8, t(2024, 1, 2), t(2024, 1, 3), *payload)]
     watch, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     for part in (first, later):
@@ -120,3 +123,16 @@ def test_score_stream_keeps_earliest_copy_and_drops_later_retries(spark, sf001,
     assert load_model(spark, model_dir) is not None
     counted = {r["site_id"]: r["requests"] for r in counts.read_counts(spark, out).collect()}
     assert counted == {7: 2, 8: 1}
+    set_aside = [(r["request_id"], r["reason"]) for r in stream_scoring.invalid_table(spark, out).read().collect()]
+    assert set_aside == [(4, "age_missing")]
+
+
+def test_score_stream_keeps_no_raw_attributes_in_state(spark, sf001, tmp_path):
+    from rareclass.operators.models import load_model
+    from rareclass.plans.scoring import train_scoring_model
+    from rareclass.sources.tables import SCORE_REQUESTS
+    from rareclass.streaming import scoring as stream_scoring
+
+    model = load_model(spark, train_scoring_model(spark, sf001, str(tmp_path / "model")))
+    kept = stream_scoring.first_arrivals(stream_scoring.outcomes(model, read_table(spark, sf001, SCORE_REQUESTS)))
+    assert set(kept.schema["first"].dataType.names) == {"received_at", "site_id", "sent_at", "reason", "prediction", "prob_1"}
