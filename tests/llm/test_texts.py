@@ -124,3 +124,15 @@ def test_text_queries_on_odd_tables(spark, odd_dir):
     n = corpus.documents(spark, odd_dir).count()
     for query in (toxicity.toxicity_scores, language.document_languages, bpe.document_tokens, digests.document_digests):
         assert query(spark, odd_dir).count() == n
+
+
+def test_class_samples_are_those_with_the_smallest_hashes(spark):
+    rows = spark.range(60000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 20 == 0, "rare").when(
+        F.col("id") == 7, "single").otherwise("common").alias("lang"))
+    got = corpus.sample_per_class(rows, "lang", 100).collect()
+    hashes = rows.withColumn("h", F.xxhash64("doc_id")).collect()
+    for lang, size in (("rare", 3000), ("common", 56999), ("single", 1)):
+        want = sorted((r.h, r.doc_id) for r in hashes if r.lang == lang)[:100]
+        assert {r.doc_id for r in got if r.lang == lang} == {i for _, i in want}
+        assert {r.class_weight for r in got if r.lang == lang} == {size / min(size, 100)}
+    assert corpus.sample_per_class(rows.where("false"), "lang", 100).count() == 0
