@@ -5,9 +5,11 @@ rolling hash of everything up to it.  A conversation whose last hash is an
 inner hash of a longer one is a snapshot of it and goes, as do repeats of the
 same conversation but the one with the smallest id.
 
-Turns are read by ``turn``; those without a conversation id or turn number are
-left out.  A repeated turn number counts once, as the alphabetically first of
-its texts.  A null role reads as ``user``, a null text as empty.
+Messages are read by ``turn``, those without a number last.  Messages that share
+a turn all count: system, user, assistant, then other roles, and by text within
+a role.  Only exact repeats (same conversation, turn, role and text) count once.
+A null role reads as ``user``, a null text as empty.  Messages without a
+conversation id belong to no conversation and are left out.
 """
 
 from __future__ import annotations
@@ -19,18 +21,22 @@ from rareclass.session import cut_lineage
 from rareclass.sources.tables import read_table
 
 TURN = "<|im_start|>%s\n%s<|im_end|>\n"
+#: Who speaks first when messages share a turn; other roles follow.
+ROLES = ["system", "user", "assistant"]
 
 
 def with_prefix_hashes(turns: DataFrame) -> DataFrame:
-    """One row per turn with its ``place`` from 1 and a 128-bit hash of all turns up to it.
+    """One row per message with its ``place`` from 1 and a 128-bit hash of all messages up to it.
 
     Hashes of (place, role, text) combine by exclusive or, which a running
-    window keeps up without holding earlier turns.
+    window keeps up without holding earlier messages.
     """
-    one = turns.where("conv_id IS NOT NULL AND turn IS NOT NULL").groupBy("conv_id", "turn").agg(F.min(F.struct(
-        F.coalesce("text", F.lit("")).alias("text"), F.coalesce("role", F.lit("user")).alias("role"))).alias("said"))
-    so_far = Window.partitionBy("conv_id").orderBy("turn")
-    placed = one.select("conv_id", "turn", "said.*", F.row_number().over(so_far).alias("place"))
+    said = turns.where("conv_id IS NOT NULL").select(
+        "conv_id", "turn", F.coalesce("role", F.lit("user")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text")).distinct()
+    rank = F.coalesce(*(F.when(F.col("role") == role, i) for i, role in enumerate(ROLES)), F.lit(len(ROLES)))
+    so_far = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), rank, "role", "text")
+    placed = said.withColumn("place", F.row_number().over(so_far))
     up_to = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return placed.select("conv_id", "place", "role", "text", *(
         F.bit_xor(F.xxhash64(F.lit(seed), "place", "role", "text")).over(up_to).alias(seed) for seed in ("h1", "h2")))
@@ -45,7 +51,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render(turns: DataFrame) -> DataFrame:
-    """One training text per conversation: its turns in order, each between role and end marks."""
+    """One training text per conversation: its messages in order, each between role and end marks."""
     said = F.array_sort(F.collect_list(F.struct("place", F.format_string(TURN, "role", "text").alias("text"))))
     return turns.groupBy("conv_id").agg(said.alias("said")).select(
         "conv_id", F.size("said").cast("long").alias("n_turns"), F.array_join("said.text", "").alias("text"))
