@@ -1,12 +1,13 @@
 """Licence recognition by sentences and rules.
 
-A text is cut into sentences, each is normalised, and those on a list of known
-licence sentences become identifiers.  Rules name a licence by the identifiers
+A text is cut into pieces wherever a sentence may end, and each is normalised.
+Notices are wrapped anywhere and hold marks such as ``;`` or ``v.``, so a known
+licence sentence may run over several pieces.  Those found become identifiers.  Rules name a licence by the identifiers
 that it needs one after another; a sentence that one rule has used is no longer
 there for the next, so specific rules come first.
 
-Everything happens within a document's row.  Only sentences that hold one of a
-few words are looked up; every known sentence holds one of them.  Null and
+Everything happens within a document's row.  Only texts that hold one of a few
+words are looked at; every known sentence holds one of them.  Null and
 empty texts have no licences.  A licence stated several times is listed once
 for each statement.
 """
@@ -18,31 +19,41 @@ from pyspark.sql import functions as F
 
 from rareclass.llm import corpus
 
-#: Identifier and pattern of each known sentence, after normalisation.
+STATED = r"(this (work|file|project|software|program|library|package) is )?(licensed|released|distributed) under (the )?(terms of the )?"
+#: What may follow a licence's name, as in "MIT License - see the LICENSE file for details".
+SEE = r"(,?( [-–—]+)? \(?see .*)?"
+GRANT = r".*under the terms of the gnu %s as published by the free software foundation,? either version %s of the license.*"
+
+#: Identifier and pattern of each known sentence, after normalisation.  A space also matches the end of a piece.
 SENTENCES = {
-    "apache2-short": r"(this (work|file|project|software) is )?(licensed|released|distributed) under the apache license,? version 2(\.0)?",
+    "apache2-short": STATED + r"apache license(,? v(ersion)?\.?)? ?2(\.0)?" + SEE,
     "apache2-notice": r"licensed under the apache license,? version 2(\.0)? \(the license\)",
     "apache2-use": r"you may not use this file except in compliance with the license",
     "apache2-copy": r"you may obtain a copy of the license at.*",
-    "mit-short": r"(this (work|file|project|software) is )?(licensed|released|distributed) under the (terms of the )?mit license",
+    "mit-short": STATED + r"mit license" + SEE,
     "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.*",
-    "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    "mit-notice": r"the above copyright notice and this permission notice( \(including the next paragraph\))? shall be included in all copies or substantial portions of the software",
     "as-is": r"the software is provided as is, without warranty of any kind.*",
     "isc-grant": r"permission to use, copy, modify, and(/or)? distribute this software for any purpose with or without fee is hereby granted.*",
     "bsd-grant": r"redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": r"(\W*1\W*)?redistributions of source code must retain the above copyright notice.*",
     "bsd-binary": r"(\W*2\W*)?redistributions in binary form must reproduce the above copyright notice.*",
-    "bsd-endorse": r"(\W*3\W*)?neither the name of .* permission",
-    "gpl3-short": r"(this (work|file|project|software) is )?(licensed|released|distributed) under the gnu general public license,? version 3(\.0)?",
-    "gpl2-short": r"(this (work|file|project|software) is )?(licensed|released|distributed) under the gnu general public license,? version 2(\.0)?",
-    "gpl-grant3": r".*under the terms of the gnu general public license as published by the free software foundation, either version 3 of the license.*",
-    "gpl-grant2": r".*under the terms of the gnu general public license as published by the free software foundation, either version 2 of the license.*",
-    "lgpl-short": r"(this (work|file|project|software) is )?(licensed|released|distributed) under the gnu lesser general public license.*",
-    "mpl2-short": r"this source code form is subject to the terms of the mozilla public license, v.*",
-    "cc-by": r"(this (work|file|project) is )?licensed under (cc by|a creative commons attribution) 4\.0( international license)?",
-    "cc-by-sa": r"(this (work|file|project) is )?licensed under (cc by-sa|a creative commons attribution-sharealike) 4\.0( international license)?",
-    "cc-by-nc": r"(this (work|file|project) is )?licensed under (cc by-nc|a creative commons attribution-noncommercial) 4\.0( international license)?",
-    "spdx": r"spdx-license-identifier: .*",
+    "bsd-endorse": r"(\W*3\W*)?neither the name of [^\t]{1,500}? permission",
+    "gpl3-short": STATED + r"gnu general public license,? v(ersion)?\.? ?3(\.0)?" + SEE,
+    "gpl2-short": STATED + r"gnu general public license,? v(ersion)?\.? ?2(\.0)?" + SEE,
+    "gpl-grant3": GRANT % ("general public license", "3"),
+    "gpl-grant2": GRANT % ("general public license", "2"),
+    "lgpl-grant3": GRANT % ("lesser general public license", "3"),
+    "lgpl-grant21": GRANT % ("lesser general public license", r"2\.1"),
+    "lgpl-grant2": GRANT % ("(lesser|library) general public license", "2"),
+    "lgpl-short": STATED + r"gnu lesser general public license.*",
+    "agpl-grant3": GRANT % ("affero general public license", "3"),
+    "agpl-short": STATED + r"gnu affero general public license.*",
+    "mpl2-short": r"this source code form is subject to the terms of the mozilla public license, v.*( 2\.0)?",
+    "cc-by": STATED + r"(a )?(cc by|creative commons attribution) 4\.0( international)?( license)?" + SEE,
+    "cc-by-sa": STATED + r"(a )?(cc by-sa|creative commons attribution-sharealike) 4\.0( international)?( license)?" + SEE,
+    "cc-by-nc": STATED + r"(a )?(cc by-nc|creative commons attribution-noncommercial) 4\.0( international)?( license)?" + SEE,
+    "spdx": r"spdx-license-identifier:? ?.+",
 }
 
 #: Licence and the sentences that state it, in the order in which rules apply.
@@ -60,7 +71,12 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-grant3"]),
     ("GPL-2.0", ["gpl2-short"]),
     ("GPL-2.0-or-later", ["gpl-grant2"]),
+    ("LGPL-3.0-or-later", ["lgpl-grant3"]),
+    ("LGPL-2.1-or-later", ["lgpl-grant21"]),
+    ("LGPL-2.0-or-later", ["lgpl-grant2"]),
     ("LGPL", ["lgpl-short"]),
+    ("AGPL-3.0-or-later", ["agpl-grant3"]),
+    ("AGPL-3.0", ["agpl-short"]),
     ("MPL-2.0", ["mpl2-short"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
@@ -70,28 +86,26 @@ RULES = [
 
 #: Every known sentence holds one of these.
 TELLING = r"(?i)licen[sc]e|permission|warranty|redistribution"
-#: Sentences end at a mark before white space, at an empty line, or where a line starts with a capital.
+#: Sentences may end at a mark before white space, at an empty line, or where a line starts with a capital.
 SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=\W*[A-Z])"
 
 
 def normalised(sentence: Column) -> Column:
     """Lower case, without quotes, comment marks and final marks, and with single spaces."""
-    plain = F.regexp_replace(F.lower(sentence), r"[\"'“”‘’`]|(?m)^\s*(//|/\*|\*/|\*|#|--|;)+", " ")
+    plain = F.regexp_replace(F.lower(sentence), r"[\"'“”‘’`]|(?m)^\s*(//|/\*|\*/|\*|#|<!--|--|;)+|\*/|-->", " ")
     return F.regexp_replace(F.regexp_replace(plain, r"\s+", " "), r"^ | ?[.!?:;]* ?$|(?<=\() | (?=[,)])", "")
 
 
 def known_sentences(text: Column) -> Column:
-    """The known sentences of a text in order: ``place`` among all sentences, and identifier."""
-    numbered = F.transform(F.split(text, SENTENCE_END), lambda s, i: F.struct(i.alias("place"), s.alias("text")))
-
-    def identify(s: Column) -> Column:
-        plain, found = normalised(s["text"]), F.lit(None).cast("string")
-        for name, pattern in reversed(SENTENCES.items()):
-            found = F.when(plain.rlike(f"^(?:{pattern})$"), name).otherwise(found)
-        return F.struct(s["place"].alias("place"), found.alias("sentence"))
-
-    found = F.transform(F.filter(numbered, lambda s: s["text"].rlike(TELLING)), identify)
-    return F.when(text.rlike(TELLING), F.filter(found, lambda s: s["sentence"].isNotNull()))
+    """The known sentences of a text in order: ``place`` among all pieces, and identifier."""
+    marked = F.array_join(F.transform(F.split(text, SENTENCE_END), normalised), "\n")
+    for name, pattern in SENTENCES.items():
+        # Normalised text has no tabs, so that one marks what was found.
+        marked = F.regexp_replace(marked, f"(?<![^\n])(?:{pattern.replace(' ', '[ \n]')})(?![^\n])", f"\t{name}")
+    pieces = F.transform(F.split(marked, "\n"), lambda s, i: F.struct(i.alias("place"), s.alias("sentence")))
+    found = F.filter(pieces, lambda s: s["sentence"].startswith("\t"))
+    return F.when(text.rlike(TELLING), F.transform(found, lambda s: F.struct(
+        s["place"].alias("place"), F.substring(s["sentence"], 2, 100).alias("sentence"))))
 
 
 def stated_licenses(sentences: Column) -> Column:
