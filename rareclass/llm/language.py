@@ -218,5 +218,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents in a language that the model recognises with enough confidence, with all their columns."""
-    return docs.where(predict("text", fit(docs))["score"] >= LEAST_CONFIDENCE)
+    """The documents in a language that the model recognises with enough confidence, with all their columns.
+
+    All documents stay if none that the model may learn from names its language.
+    """
+    model = fit(docs)
+    return docs.where(predict("text", model)["score"] >= LEAST_CONFIDENCE) if model.languages else docs

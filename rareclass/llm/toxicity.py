@@ -70,12 +70,16 @@ SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .\-_*]){2,}[^\W_](?![^\W_])")
 
 @dataclass
 class ToxicityModel:
-    """What scoring needs: trigram costs, weights of letter sequences, and the calibration."""
+    """What scoring needs: trigram costs, weights of letter sequences, and the calibration.
+
+    ``learned`` is false if the labels didn't show what sets toxic documents apart from clean ones.
+    """
 
     costs: np.ndarray
     weights: dict[str, float]
     intercept: float
     slope: float
+    learned: bool
 
 
 def trigram_counts(texts: DataFrame) -> DataFrame:
@@ -266,9 +270,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
 
     Trigrams are counted over every document.  The classifier sees at most
     ``per_class`` labelled documents of each class: three quarters of them
-    weigh letter sequences, the rest calibrate the score.  A document with
-    several labels counts as toxic if one says so; null labels don't count.
-    With no labelled document, every score is 0.5.
+    weigh letter sequences, the rest calibrate the score (all of them do if the
+    rest lacks toxic or clean ones).  A document with several labels
+    counts as toxic if one says so; null labels don't count.  With no labelled
+    document, every score is 0.5.
     """
     costs = trigram_costs({r.cell: r.n for r in trigram_counts(docs).collect()})
     marked = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").where(~corpus.held_out())
@@ -278,10 +283,14 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "text", "toxic", "class_weight", part)
     weights = _gram_weights(sample.where("part > 0"), costs)
-    rest = sample.where("part = 0").select(
-        _evidence_udf(costs, weights)("text"), "toxic", "class_weight").collect()
-    x, y, weight = np.array([tuple(r) for r in rest], dtype=float).reshape(-1, 3).T
-    return ToxicityModel(costs, weights, *_logistic(x, y, weight))
+    for part_of_sample in (sample.where("part = 0"), sample):
+        rest = part_of_sample.select(_evidence_udf(costs, weights)("text"), "toxic", "class_weight").collect()
+        x, y, weight = np.array([tuple(r) for r in rest], dtype=float).reshape(-1, 3).T
+        both_classes = len(set(y)) == 2
+        if both_classes:
+            break
+    intercept, slope = _logistic(x, y, weight)
+    return ToxicityModel(costs, weights, intercept, slope, both_classes and bool(weights) and slope > 0)
 
 
 def score(text: Column | str, model: ToxicityModel) -> Column:
@@ -299,6 +308,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents whose toxicity score stays below the threshold, with all their columns."""
+    """The documents whose toxicity score stays below the threshold, with all their columns.
+
+    All documents stay if the labels don't show what toxic ones are like, as without any label.
+    """
     model = fit(docs, read_table(spark, tables_dir, "labels"))
-    return docs.where(score("text", model) < THRESHOLD)
+    return docs.where(score("text", model) < THRESHOLD) if model.learned else docs

@@ -70,6 +70,15 @@ def test_toxicity_without_labels(spark):
     assert docs.limit(0).select(toxicity.score("text", model)).count() == 0
 
 
+def test_filters_that_learned_nothing_keep_all_documents(spark, tmp_path):
+    rows, labels = made_up(80)
+    docs = spark.createDataFrame([(i, t, None, s) for i, t, _, s in rows], SCHEMA)
+    assert language.drop_unidentified(spark, docs, str(tmp_path)).count() == len(rows)
+    for name, marks in (("none", []), ("null", [(i, None) for i, _ in labels]), ("toxic", [(i, 1) for i, _ in labels])):
+        spark.createDataFrame(marks, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert toxicity.drop_toxic(spark, docs, f"{tmp_path}/{name}").count() == len(rows), name
+
+
 def test_language_on_held_out_and_odd_texts(spark):
     docs = spark.createDataFrame(made_up(600)[0], SCHEMA)
     model = language.fit(docs)
