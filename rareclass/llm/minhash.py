@@ -210,6 +210,12 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group (five-word shingles, 80 % in common), with all their columns."""
+    """One document of each near-duplicate group (five-word shingles, 80 % in common), with all their columns.
+
+    Rows with equal id and equal text count once, also those without an id.
+    Each text is shuffled once: by id where there is one, else by itself.
+    """
     repeats = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("repeat")).distinct()
-    return docs.join(repeats, docs["doc_id"] == repeats["repeat"], "left_anti")
+    named = docs.where("doc_id IS NOT NULL")
+    kept = named.join(repeats, named["doc_id"] == repeats["repeat"], "left_anti").dropDuplicates(["doc_id", "text"])
+    return kept.union(docs.where("doc_id IS NULL").dropDuplicates(["text"]))
