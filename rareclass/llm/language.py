@@ -34,7 +34,7 @@ ALPHA, BETA, L1, L2, PASSES = 0.3, 1.0, 0.05, 0.1, 3
 LEAST_CONFIDENCE = 0.5
 UNKNOWN = "und"
 
-IS_LETTER = np.array([chr(i).isalpha() for i in range(0x10000)])
+IS_LETTER = np.array([chr(i).isalpha() for i in range(0x110000)])
 MIX = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], dtype=np.uint32)
 
 
@@ -54,7 +54,7 @@ def gram_buckets(text: str | None) -> np.ndarray | None:
     Letters count in lower case, and everything between words is one space.
     """
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), dtype="<u4")
-    letter = IS_LETTER[np.minimum(points, 0xFFFF)]
+    letter = IS_LETTER[points]
     if not letter.any():
         return None
     keep = letter.copy()

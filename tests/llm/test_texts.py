@@ -91,6 +91,12 @@ def test_language_on_held_out_and_odd_texts(spark):
     assert docs.limit(1).select(language.predict("text", nothing).alias("p")).first().p.lang_pred == "und"
 
 
+def test_letters_of_every_script_count():
+    for text in ("\U0001E900\U0001E901", "\U00010330\U00010331", "\U0001D400"):   # Adlam, Gothic, mathematical
+        assert language.gram_buckets(text) is not None
+    assert language.gram_buckets("\U0001F600 \U0010FFFF 12") is None
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     path = bpe.vocabulary_path()
     library, draw = Tokenizer.from_file(path), random.Random(3)
