@@ -39,7 +39,8 @@ SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
 NOT_SPACE = re.compile(r"[\x1c-\x1f]")
 #: One line per piece: common letters and then marks, which need no normaliser, or anything else.
 PLAIN_OR_OTHER = re.compile(r"^(?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)|(.+))$", re.MULTILINE)
-CACHED_PIECES = 500_000
+#: Memory that a task's remembered pieces may take, and what one takes about: so much, and more for each character.
+REMEMBERED_BYTES, PIECE_BYTES, CHARACTER_BYTES = 100_000_000, 150, 8
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -146,11 +147,10 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-class TextEncoder(dict):
-    """Maps pieces of text between white space to their ids, and remembers many of them."""
+class Vocabulary:
+    """What a vocabulary file says: how text is split into words, and which tokens there are."""
 
     def __init__(self, path: str):
-        super().__init__()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.words = WordEncoder(spec)
@@ -162,7 +162,7 @@ class TextEncoder(dict):
             "(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {i: t for t, i in self.special.items()}
 
-    def _words(self, piece: str) -> Iterator[bytes | int]:
+    def words_of(self, piece: str) -> Iterator[bytes | int]:
         """Words of any piece; special tokens as their ids."""
         for part in self.special_split.split(piece):
             if part in self.special:
@@ -171,26 +171,47 @@ class TextEncoder(dict):
                 for word, _ in self.split(self.normalise(part)):
                     yield bytes([self.bytes[x] for x in word])
 
+
+@lru_cache(maxsize=2)
+def vocabulary(path: str) -> Vocabulary:
+    """The loaded vocabulary file, kept by the worker process for later tasks."""
+    return Vocabulary(path)
+
+
+class TextEncoder(dict):
+    """Maps pieces of text between white space to their ids.
+
+    It remembers pieces up to a number of bytes.  Each task makes its own
+    encoder, so that a worker process keeps only the vocabulary between tasks.
+    """
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.vocabulary, self.held = vocabulary(path), 0
+
     def pieces(self, text: str | None) -> list[str]:
         text = text or ""
         return [x for x in SPACE.split(text) if x] if NOT_SPACE.search(text) else text.split()
 
     def learn(self, found: set[str]) -> None:
         """Encode the pieces that aren't known yet, all of them together."""
-        if len(self) > CACHED_PIECES:
+        if self.held > REMEMBERED_BYTES:
             self.clear()
+            self.held = 0
         new = list(found.difference(self))
+        lines = "\n".join(new)
+        self.held += PIECE_BYTES * len(new) + CHARACTER_BYTES * len(lines)
         split: list[list[bytes | int]] = []
-        for letters, marks, other in PLAIN_OR_OTHER.findall("\n".join(new)):
+        for letters, marks, other in PLAIN_OR_OTHER.findall(lines):
             if not letters:
-                split.append([*self._words(other)])
+                split.append([*self.vocabulary.words_of(other)])
             elif marks:
                 split.append([letters.lower().encode(), marks.encode()])
             else:
                 split.append([letters.lower().encode()])
         distinct = [w for w in set(chain.from_iterable(split)) if isinstance(w, bytes)]
-        ids = dict(zip(distinct, self.words.encode(distinct))) if distinct else {}
-        ids |= {i: i.to_bytes(4, "little") for i in self.special.values()}
+        ids = dict(zip(distinct, self.vocabulary.words.encode(distinct))) if distinct else {}
+        ids |= {i: i.to_bytes(4, "little") for i in self.vocabulary.special.values()}
         self.update(zip(new, [b"".join([ids[w] for w in words]) for words in split]))
 
     def encoded(self, texts: list[str | None], at_once: int = 1000) -> Iterator[bytes]:
@@ -202,17 +223,11 @@ class TextEncoder(dict):
                 yield b"".join(map(self.__getitem__, pieces))
 
 
-@lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder for a vocabulary file, kept by the worker process for later tasks."""
-    return TextEncoder(path)
-
-
 def encode(text: Column | str, path: str) -> Column:
     """Ids of each whole text, as ``array<int>``."""
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = text_encoder(path)
+        encoder = TextEncoder(path)
         for batch in batches:
             yield pa.array([np.frombuffer(x, dtype="<i4") for x in encoder.encoded(batch.to_pylist())],
                            pa.list_(pa.int32()))
@@ -224,7 +239,7 @@ def decode(ids: Column | str, path: str) -> Column:
     """The text of each array of ids: tokens, end-of-word marks included, joined by spaces."""
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = text_encoder(path).tokens
+        tokens = vocabulary(path).tokens
         for batch in batches:
             yield pa.array([" ".join([tokens[i] for i in x or ()]) for x in batch.to_pylist()], pa.string())
 
@@ -235,8 +250,7 @@ def round_trip_digests(text: Column | str, path: str) -> Column:
     """Number of ids of each whole text, and SHA-256 of its ids and of the text decoded from them."""
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = text_encoder(path)
-        tokens = encoder.tokens
+        encoder, tokens = TextEncoder(path), vocabulary(path).tokens
         numbers = {i: str(i) for i in tokens}
         for batch in batches:
             sizes, *hashes = [], [], []

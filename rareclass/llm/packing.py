@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rareclass.llm import corpus
-from rareclass.llm.bpe import text_encoder, vocabulary_path
+from rareclass.llm.bpe import TextEncoder, vocabulary_path
 from rareclass.session import cut_lineage
 
 CAPACITY = 4096
@@ -206,22 +206,25 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def tokenised_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Documents as ids with an end token, cut into pieces only where they exceed the capacity.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``, and
-    with ``with_ids`` the ids themselves as little-endian 32-bit numbers.
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and
+    ``doc_tokens`` (ids of the whole document), and with ``with_ids`` the ids
+    themselves as little-endian 32-bit numbers.
     """
-    fields = "piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    fields = "piece int, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
 
     @F.arrow_udf(f"array<struct<{fields.replace(' ', ':').replace(',:', ',')}>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                                   ("ids_crc32", pa.int64())] + [("ids", pa.binary())] * with_ids))
-        end = END_TOKEN.to_bytes(4, "little")
+                                   ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64())]
+                                  + [("ids", pa.binary())] * with_ids))
+        end, encoder = END_TOKEN.to_bytes(4, "little"), TextEncoder(path)
         for batch in batches:
             rows = []
-            for ids in text_encoder(path).encoded(batch.to_pylist()):
+            for ids in encoder.encoded(batch.to_pylist()):
                 ids += end
                 pieces = [ids[i:i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
-                rows.append([{"piece": k, "start": k * capacity, "length": len(x) // 4, "ids_crc32": zlib.crc32(x)}
+                rows.append([{"piece": k, "start": k * capacity, "length": len(x) // 4, "ids_crc32": zlib.crc32(x),
+                              "doc_tokens": len(ids) // 4}
                              | ({"ids": x} if with_ids else {}) for k, x in enumerate(pieces)])
             yield pa.array(rows, kind)
 
@@ -230,7 +233,7 @@ def tokenised_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, with_
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document goes in the packed sequences."""
-    pieces = tokenised_pieces(corpus.documents(spark, tables_dir), vocabulary_path())
+    pieces = tokenised_pieces(corpus.documents(spark, tables_dir), vocabulary_path()).drop("doc_tokens")
     return pack(cut_lineage(pieces, "pieces"))
 
 
@@ -245,5 +248,5 @@ def sequences(placed: DataFrame) -> DataFrame:
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Packed sequences of token ids that hold every document."""
-    pieces = tokenised_pieces(docs, vocabulary_path(), with_ids=True)
+    pieces = tokenised_pieces(docs, vocabulary_path(), with_ids=True).drop("doc_tokens")
     return sequences(pack(cut_lineage(pieces, "pieces")))
