@@ -30,6 +30,8 @@ from rareclass.spec import FEATURES
 KEYS = ("id", "sample_no")
 LABEL_CODE = "indexedLabel"
 FEATURE_VECTOR = "indexedFeatures"
+# Folder within a saved model that marks it as complete.
+FINISHED = "finished"
 
 
 def decision_tree() -> DecisionTreeClassifier:
@@ -126,8 +128,13 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str], positive: st
 
 
 def save_model(model: PipelineModel, folder: str) -> None:
-    """Save a model as the newest version in ``folder``; earlier versions stay readable."""
-    model.write().save(f"{folder}/saved={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    """Save a model as the newest version in ``folder``; earlier versions stay readable.
+
+    A version counts once its mark is written, after all of the model.
+    """
+    version = f"{folder}/saved={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    model.write().save(version)
+    SparkSession.active().range(0).write.parquet(f"{version}/{FINISHED}")
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
@@ -137,7 +144,7 @@ def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     versions = [status.getPath() for status in (files.listStatus(root) if files.exists(root) else [])]
     done = [p.toString() for p in versions if p.getName().startswith("saved=")
-            and files.exists(jvm.org.apache.hadoop.fs.Path(p, "stages"))]
+            and files.exists(jvm.org.apache.hadoop.fs.Path(p, f"{FINISHED}/_SUCCESS"))]
     if not done:
         raise FileNotFoundError(f"no saved model in {folder}")
     return PipelineModel.load(max(done))
