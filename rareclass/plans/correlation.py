@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareclass.operators import correlation, records
+from rareclass.operators import correlation, ranks, records
 from rareclass.plans import sql_parts as q
 from rareclass.plans.records import SPEC, health_records
 from rareclass.session import cut_lineage
@@ -56,7 +56,13 @@ def correlation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation.correlation_table(correlation_pairs(spark, tables_dir), REPORT_COLUMNS, 2)
 
 
-def _coded_sql(fill: str) -> str:
+def rank_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation (Spearman's) of every pair of the eleven coded columns, missing numbers as column means."""
+    filled = cut_lineage(_missing_as_mean(coded_records(spark, tables_dir)), "filled")
+    return correlation.correlation_pairs(ranks.with_midranks(filled, REPORT_COLUMNS), REPORT_COLUMNS)
+
+
+def _coded_sql(fill: str, ranked: bool = False) -> str:
     ctes = [q.CURRENT]
     for src, dst in REPORT_CODES.items():
         ctes.append(
@@ -80,19 +86,25 @@ def _coded_sql(fill: str) -> str:
             f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) THEN m_{c} ELSE CAST({c} AS DOUBLE) END AS {c}"
             for c in NUMBER_COLUMNS)
         ctes.append(f"coded AS (SELECT {codes}, {nums} FROM cur {joins}, mn)")
+    if ranked:
+        ctes.append("ranked AS (SELECT " + ", ".join(
+            f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2 AS {c}" for c in REPORT_COLUMNS)
+            + " FROM coded)")
+    table = "ranked" if ranked else "coded"
     pairs = []
     for a in REPORT_COLUMNS:
         for b in REPORT_COLUMNS:
             v = "1.0" if a == b else (
                 f"CASE WHEN stddev_samp({a}) = 0 OR stddev_samp({b}) = 0 THEN NULL "
                 f"ELSE covar_samp({a}, {b}) / (stddev_samp({a}) * stddev_samp({b})) END")
-            src = "" if a == b else " FROM coded"
+            src = "" if a == b else f" FROM {table}"
             pairs.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {v} AS corr{src}")
     return "WITH " + ",\n".join(ctes) + "\n" + " UNION ALL ".join(pairs)
 
 
 CORRELATION_PAIRS_SQL = _coded_sql("zero")
 CORRELATION_PAIRS_MEAN_FILLED_SQL = _coded_sql("mean")
+RANK_CORRELATIONS_SQL = _coded_sql("mean", ranked=True)
 CORRELATION_REPORT_SQL = (
     "WITH p AS (" + CORRELATION_PAIRS_SQL + ")\nSELECT col_a AS feature, " + ", ".join(
         f"CAST(round(max(corr) FILTER (WHERE col_b = '{c}'), 2) AS DOUBLE) AS {c}" for c in REPORT_COLUMNS

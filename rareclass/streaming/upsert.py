@@ -10,16 +10,16 @@ from rareclass.sources.current_table import CurrentTable
 
 def start_upsert_stream(records: DataFrame, table_dir: str, checkpoint_dir: str,
                         key: str = "record_id", version: str = "updated_at",
-                        fan_in: int = 8, trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch into the current-records table at ``table_dir``.
 
-    Batch ``n`` is merge ``n + 1``.  Runs of merges are united ``fan_in`` at a
-    time, so the cost of a batch grows with its size, not with the table's.  A
-    replay writes the same rows again; versions older than the stored one
-    never replace it, however late they arrive.
+    Batch ``n`` is merge ``n + 1``, which rewrites the table, so batches should be
+    large: trigger them by the hour or day, not by the second.  A replay writes
+    the same rows again; versions older than the stored one never replace it,
+    however late they arrive.
     """
     spark = records.sparkSession
-    table = CurrentTable(spark, table_dir, key, version, fan_in)
+    table = CurrentTable(spark, table_dir, key, version)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, number=batch_id + 1)

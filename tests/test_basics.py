@@ -136,14 +136,12 @@ def test_quantiles_of_an_empty_feature_are_null(spark):
     assert rows == {("a", 0.5): 2.0, ("a", 0.99): 3.0, ("b", 0.5): None, ("b", 0.99): None}
 
 
-def test_current_table_unites_runs_by_level(spark):
+def test_current_table_keeps_earlier_snapshots(spark):
     df = _versions(spark)
-    table = CurrentTable(spark, fresh_dir(spark, "test_runs"), fan_in=2)
+    table = CurrentTable(spark, fresh_dir(spark, "test_runs"))
     parts = [df.where(f"record_id = {i}") for i in (1, 2, 3)] + [df.where("record_id = 2 AND stroke = 1")] * 3
     assert [table.merge(p) for p in parts] == [1, 2, 3, 4, 5, 6]
     assert table.merge(parts[-1], number=6) == 6
-    assert [(r.after, r.last) for r in table.runs()] == [(4, 6), (0, 4)]
-    assert [(r.after, r.last) for r in table.runs(before=4)] == [(2, 3), (0, 2)]
     want = sorted(map(tuple, records.latest_versions(df).select(*df.columns).collect()))
     assert sorted(map(tuple, table.read().select(*df.columns).collect())) == want
     early = sorted(r["record_id"] for r in table.read(before=3).collect())
@@ -152,11 +150,11 @@ def test_current_table_unites_runs_by_level(spark):
 
 def test_current_table_ignores_a_write_that_did_not_finish(spark):
     df = _versions(spark)
-    table = CurrentTable(spark, fresh_dir(spark, "test_unfinished"), fan_in=2)
+    table = CurrentTable(spark, fresh_dir(spark, "test_unfinished"))
     assert table.read() is None
     table.merge(df.where("record_id = 1"))
     (spark.createDataFrame([(9,)], "record_id long").write
-     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.path}/run=000000000-000000002-half"))
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.path}/batch=000000002-half"))
     assert {r["record_id"] for r in table.read().collect()} == {1}
     assert table.merge(df.where("record_id = 2")) == 2
     assert {r["record_id"] for r in table.read().collect()} == {1, 2}

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from rareclass.plans import cleaning, correlation, matrix, rebalance, records
+from rareclass.plans import cleaning, correlation, matrix, rebalance, records, scoring
 from tests.conftest import assert_same_rows, data_root, duck
 
 JOBS = [
@@ -38,6 +38,8 @@ JOBS = [
     (correlation.correlation_pairs, correlation.CORRELATION_PAIRS_SQL),
     (correlation.correlation_pairs_mean_filled, correlation.CORRELATION_PAIRS_MEAN_FILLED_SQL),
     (correlation.correlation_report, correlation.CORRELATION_REPORT_SQL),
+    (correlation.rank_correlations, correlation.RANK_CORRELATIONS_SQL),
+    (scoring.request_site_features, scoring.REQUEST_SITE_FEATURES_SQL),
     (matrix.matrix_cell_validation, matrix.MATRIX_CELL_VALIDATION_SQL),
     (matrix.matrix_add, matrix.MATRIX_ADD_SQL),
     (matrix.gram_matrix, matrix.GRAM_MATRIX_SQL),
