@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareclass.functions.draws import unit_draw
-from rareclass.operators import factors, fills, models, prepare, resampling
+from rareclass.functions.text import norm
+from rareclass.operators import factors, fills, models, prepare, resampling, selection
+from rareclass.operators.evaluate import class_metrics
 from rareclass.plans.cleaning import CLEANING_INPUTS, fitted_cleaning, labelled_current
 from rareclass.plans.models import untouched_holdout
 from rareclass.plans.rebalance import SMOTE, rebalanced_from
 from rareclass.plans.records import SPEC
 from rareclass.session import cut_lineage, fresh_dir
 from rareclass.sources.tables import write_table
-from rareclass.spec import FEATURES
+from rareclass.spec import ATTRIBUTES, CATEGORICALS, FEATURES
 
 #: Share of known values that the report on fills hides and predicts.
 HIDDEN = 0.2
@@ -132,3 +134,41 @@ def adjusted_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows |= {names[k]: (float(c), float(e)) for k, c, e in zip(kept, fit, errors)}
     return spark.createDataFrame([(name, i, *rows[name]) for i, name in enumerate(names)],
                                  "term string, position int, coefficient double, std_error double")
+
+
+#: Attributes that are cut into bins; every value of the others is a bin.
+MEASURED = ("age", "avg_glucose_level", "bmi")
+
+
+def choose_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten attributes, ranked by what each still tells about stroke beside those ranked before it."""
+    records = cut_lineage(labelled_current(spark, tables_dir).select("stroke", *ATTRIBUTES), "labelled")
+    cuts = selection.description_length_cuts(records, MEASURED)
+    bins = {c: selection.binned(c, cuts[c]) if c in cuts else F.coalesce(
+        norm(c) if c in CATEGORICALS else F.col(c).cast("string"), F.lit("missing")) for c in ATTRIBUTES}
+    counts = selection.pair_counts(records.select("stroke", *(b.alias(c) for c, b in bins.items())), ATTRIBUTES)
+    return spark.createDataFrame(selection.ranked_features(counts, ATTRIBUTES),
+                                 "column_name string, rank int, bins int, relevance double, score double")
+
+
+def subgroup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many strokes and healthy persons the tree recognises in every group of people, on untouched records."""
+    clean, test = untouched_holdout(spark, tables_dir)
+    tree = models.fit_model(cut_lineage(rebalanced_from(clean, SMOTE)), models.decision_tree())
+    scored = models.score(tree, test, keep=["id", F.col("stroke").alias("label")])
+    people = labelled_current(spark, tables_dir).select(F.col(SPEC.key).alias("id"), "site_id", "age", *CATEGORICALS)
+    groups = {c: F.coalesce(norm(c), F.lit("missing")) for c in CATEGORICALS} | {
+        "age": (10 * F.floor(F.col("age") / 10)).cast("string"), "site_id": F.col("site_id").cast("string")}
+    entries = F.array(*[F.struct(F.lit(c).alias("attribute"), v.alias("value")) for c, v in groups.items()])
+    found = scored.join(people, "id").select("label", "prediction", F.inline(entries)).groupBy("attribute", "value").agg(
+        F.count(F.when(F.col("label") == 1, 1)).alias("positives"), *class_metrics())
+    low, high = wilson_interval(F.col("positive_accuracy"), F.col("positives"))
+    return found.select("attribute", "value", "test_rows", "positives", "positive_accuracy", "negative_accuracy",
+                        low.alias("positive_low"), high.alias("positive_high"))
+
+
+def wilson_interval(share: Column, n: Column, z: float = 1.96) -> tuple[Column, Column]:
+    """Bounds of a share over ``n`` rows; NULL over none."""
+    centre, whole = share + z * z / (2 * n), 1 + z * z / n
+    half = z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))
+    return tuple(F.when(n > 0, (centre + sign * half) / whole) for sign in (-1, 1))
