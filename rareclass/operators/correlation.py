@@ -1,8 +1,8 @@
 """Pearson correlation of many columns in one pass.
 
-All pairs are computed by one aggregation (``covar_samp`` and ``stddev_samp``
-per pair, each merged across partitions with numerically stable co-moment
-updates), so the table is scanned once however many columns there are.  A
+All pairs are computed by one aggregation (``covar_samp`` per pair and
+``stddev_samp`` per column, merged across partitions with numerically stable
+co-moment updates), so the table is scanned once however many columns there are.  A
 constant column, known by equal extremes (its merged deviation may be tiny but
 not 0), has NULL correlations off the diagonal, and the diagonal is 1.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rareclass.functions.rounding import round_half_away
@@ -35,13 +35,6 @@ def frequency_codes(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return indexer.fit(normed).transform(normed).drop(*normed_names)
 
 
-def _pair(a: str, b: str) -> Column:
-    if a == b:
-        return F.lit(1.0)
-    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    return F.when(varies, F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b)))
-
-
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair ``(col_a, col_b)`` with their Pearson correlation.
 
@@ -50,17 +43,19 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     cols = [F.col(c).cast("double").alias(c) for c in columns]
     base = df.select(*cols)
-    aggs, names = [], {}
+    # A constant column has no deviation here.
+    aggs, names = [F.when(F.min(c) < F.max(c), F.stddev_samp(c)).alias(f"deviation_{c}") for c in columns], {}
     for i, a in enumerate(columns):
         for b in columns[i + 1:]:
             name = f"p{len(aggs)}"
-            aggs.append(_pair(a, b).alias(name))
+            aggs.append(F.covar_samp(a, b).alias(name))
             names[(a, b)] = names[(b, a)] = name
-    wide = base.agg(*aggs) if aggs else base.agg(F.count(F.lit(1)).alias("_n"))
+    wide = base.agg(*aggs)
     entries = []
     for a in columns:
         for b in columns:
-            value = F.lit(1.0) if a == b else F.col(names[(a, b)])
+            value = F.lit(1.0) if a == b else F.try_divide(
+                names[(a, b)], F.col(f"deviation_{a}") * F.col(f"deviation_{b}"))
             entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                     value.cast("double").alias("corr")))
     return wide.select(F.inline(F.array(*entries)))

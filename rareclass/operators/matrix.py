@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Parts of each inner index that are multiplied apart.
-PARTS = 8
+#: Products that one task makes of a single inner index; denser ones are split.
+PRODUCTS = 5_000_000
 
 
 def valid_cells(cells: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -96,14 +96,22 @@ def _nonzero(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum("value").alias("value")).where(F.col("value") != 0)
 
 
-def _dealt(cells: DataFrame, by: str) -> DataFrame:
-    """Deal the cells of every inner index into parts, so that a dense one isn't multiplied in one task."""
-    return cells.withColumn("part", F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int"))
+def _joined(left: DataFrame, right: DataFrame, keys: list[str], split_by: str) -> DataFrame:
+    """``left`` joined with ``right`` on ``keys``, dense keys in as many parts as their products need.
 
-
-def _copied(cells: DataFrame) -> DataFrame:
-    """The other operand's cells, once for each part."""
-    return cells.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    Cells of ``left`` with a dense key are dealt by ``split_by``, and those of
+    ``right`` go along with every part.  Other keys are neither split nor copied.
+    """
+    sizes = [side.groupBy(*keys).agg(F.count("*").alias(n)) for side, n in ((left, "n"), (right, "m"))]
+    products = F.col("n") * F.col("m")
+    dense = sizes[0].join(sizes[1], keys).where(products > PRODUCTS).select(
+        *keys, F.least("n", F.ceil(products / PRODUCTS)).alias("parts"))
+    if dense.isEmpty():
+        return left.join(right, keys)
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = left.join(dense, keys, "left").withColumn("part", F.pmod(F.xxhash64(split_by), parts)).drop("parts")
+    copied = right.join(dense, keys, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    return dealt.join(copied, [*keys, "part"]).drop("part")
 
 
 def add(tasks: DataFrame, cells: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ def gram(tasks: DataFrame, cells: DataFrame) -> DataFrame:
     left = a.select("task_id", F.col("i").alias("r"), F.col("j").alias("p"), F.col("value").alias("x"))
     right = (cells.join(t.select("task_id", F.col("a_id").alias("mat_id")), "mat_id")
              .select("task_id", F.col("i").alias("r"), F.col("j").alias("q"), F.col("value").alias("y")))
-    prods = _dealt(left, "p").join(_copied(right), ["task_id", "r", "part"]).select(
+    prods = _joined(left, right, ["task_id", "r"], "p").select(
         "task_id", F.col("p").alias("i"), F.col("q").alias("j"), (F.col("x") * F.col("y")).alias("value"))
     return _nonzero(prods, ["task_id", "i", "j"])
 
@@ -132,7 +140,7 @@ def gemv(tasks: DataFrame, cells: DataFrame) -> DataFrame:
     a = _operand(t.where(F.col("alpha") != 0), cells, "a_id", "alpha")
     x = (cells.join(t.where(F.col("alpha") != 0).select("task_id", F.col("b_id").alias("mat_id")), "mat_id")
          .select("task_id", F.col("i").alias("j"), F.col("value").alias("xv")))
-    ax = a.join(x, ["task_id", "j"]).select("task_id", "i", (F.col("value") * F.col("xv")).alias("value"))
+    ax = _joined(a, x, ["task_id", "j"], "i").select("task_id", "i", (F.col("value") * F.col("xv")).alias("value"))
     y = _operand(t.where(F.col("c_id").isNotNull() & (F.col("beta") != 0)), cells, "c_id", "beta").select(
         "task_id", "i", "value")
     return _nonzero(ax.unionByName(y), ["task_id", "i"])
@@ -146,7 +154,7 @@ def gemm(tasks: DataFrame, cells: DataFrame) -> DataFrame:
                                                       F.col("value").alias("av"))
     b = (cells.join(live.select("task_id", F.col("b_id").alias("mat_id")), "mat_id")
          .select("task_id", F.col("i").alias("t"), "j", F.col("value").alias("bv")))
-    ab = _dealt(a, "i").join(_copied(b), ["task_id", "t", "part"]).select("task_id", "i", "j", (F.col("av") * F.col("bv")).alias("value"))
+    ab = _joined(a, b, ["task_id", "t"], "i").select("task_id", "i", "j", (F.col("av") * F.col("bv")).alias("value"))
     c = _operand(t.where(F.col("c_id").isNotNull() & (F.col("beta") != 0)), cells, "c_id", "beta")
     return _nonzero(ab.unionByName(c), ["task_id", "i", "j"])
 

@@ -298,3 +298,23 @@ def test_blank_category_is_unknown(spark):
     kinds = {c: "string" for c in quality.ALLOWED_CATEGORIES} | {"bmi": "double", "avg_glucose_level": "double"}
     df = spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} {kinds.get(c, 'long')}" for c in row))
     assert [tuple(r) for r in quality.rule_violations(df).collect()] == [(1, "gender", "unknown_category")]
+
+
+def test_dense_matrix_indices_are_split(spark, monkeypatch):
+    """One dense row and one dense column, in many parts each, give what numpy gives."""
+    monkeypatch.setattr(matrix, "PRODUCTS", 50)
+    a = np.zeros((40, 40))
+    a[3, :], a[:, 5] = np.arange(1, 41), np.arange(2, 42)
+    cells = spark.createDataFrame(
+        [(1, int(i), int(j), float(a[i, j])) for i, j in zip(*np.nonzero(a))] + [(2, j, 0, float(j + 1)) for j in range(40)],
+        "mat_id long, i long, j long, value double")
+    tasks = spark.createDataFrame(
+        [(1, "gram", 1, None, None, 1.0, 0.0), (2, "gemv", 1, 2, None, 2.0, 0.0), (3, "gemm", 1, 1, None, 1.0, 0.0)],
+        "task_id long, op string, a_id long, b_id long, c_id long, alpha double, beta double").withColumn("fits", F.lit(True))
+    x = np.arange(1, 41.0)
+    for made, want in ((matrix.gram(tasks, cells), a.T @ a), (matrix.gemm(tasks, cells), a @ a),
+                       (matrix.gemv(tasks, cells).withColumn("j", F.lit(0)), 2 * (a @ x)[:, None])):
+        got = np.zeros(want.shape)
+        for r in made.collect():
+            got[r["i"], r["j"]] = r["value"]
+        assert np.allclose(got, want)
