@@ -118,3 +118,18 @@ def test_drift_equals_a_direct_comparison(spark, sf0001, column, drifted):
 @pytest.fixture(scope="module")
 def drifted(spark, sf0001):
     return {(r["month"], r["column_name"]): r for r in studies.request_drift(spark, sf0001).collect()}
+
+
+def test_promotions_follow_from_the_scores(spark, sf0001):
+    log = sorted(studies.retrain_quarterly(spark, sf0001).collect())
+    assert [r.quarter for r in log] == sorted({r.quarter for r in log}) and log[0].promoted
+    for k, r in enumerate(log):
+        assert r.deployed_from == next((e.quarter for e in log[:k][::-1] if e.promoted), None)
+        assert r.promoted == (r.deployed_from is None or (r.challenger_score or 0) > (r.deployed_score or 1))
+
+
+def test_files_to_predictions(spark, sf0001):
+    rows = intake.csv_to_predictions(spark, sf0001).collect()
+    assert len({r.model for r in rows}) == 1 and len({r.request_id for r in rows}) == len(rows)
+    assert {(r.prediction, r.verdict) for r in rows} <= {(1, spec.POSITIVE_VERDICT), (0, spec.NEGATIVE_VERDICT)}
+    assert all(r.prediction == (r.prob_1 > 0.5) for r in rows)
