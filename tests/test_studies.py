@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from rareclass import spec
 from rareclass.operators import models
-from rareclass.plans import records, studies
+from rareclass.plans import intake, records, studies
 from rareclass.plans import models as model_jobs
 from rareclass.session import fresh_dir
 from rareclass.spec import FEATURES
