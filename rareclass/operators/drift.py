@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rareclass.functions.text import norm
+from rareclass.operators.ranks import running_counts
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], texts: Sequence[str],
@@ -48,22 +49,22 @@ def column_shift(incoming: DataFrame, reference: DataFrame, group: str, measures
     ).groupBy(*value).agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
 
     present = F.col("number").isNotNull() | F.col("text").isNotNull()
-    column = Window.partitionBy(group, "column_name")
-    up_to_here = column.orderBy("number", "text").rowsBetween(Window.unboundedPreceding, 0)
+    counts = running_counts(both.select(
+        F.struct(group, "column_name").alias("column_name"), F.struct("number", "text").alias("value"), "n", "m",
+        *(F.when(present, F.col(c)).otherwise(0).alias(f"present_{c}") for c in ("n", "m"))), ["present_n", "present_m"])
+    # One row per group and column.
+    totals = F.broadcast(counts.groupBy("column_name").agg(
+        *(F.sum(c).alias(f"all_{c}") for c in ("n", "m", "present_n", "present_m"))))
 
-    def share(count: str, window) -> F.Column:
-        return F.try_divide(F.sum(F.when(present, F.col(count)).otherwise(0)).over(window),
-                            F.sum(F.when(present, F.col(count))).over(column))
+    def apart(prefix: str) -> F.Column:
+        """How far the two sides' shares of the counts with this prefix lie apart."""
+        return F.abs(F.try_divide(f"{prefix}present_n", "all_present_n") - F.try_divide(f"{prefix}present_m", "all_present_m"))
 
-    def own_share(count: str) -> F.Column:
-        return F.try_divide(F.when(present, F.col(count)), F.sum(F.when(present, F.col(count))).over(column))
-
-    compared = both.select(
-        group, "column_name", "n", "m", present.alias("present"),
-        F.abs(share("n", up_to_here) - share("m", up_to_here)).alias("apart"),
-        F.abs(own_share("n") - own_share("m")).alias("differs"))
-    missing = [F.try_divide(F.sum(F.when(~F.col("present"), F.col(c)).otherwise(0)), F.sum(c)) for c in ("n", "m")]
-    return compared.groupBy(group, "column_name").agg(
-        F.sum("n").alias("requests"), missing[0].alias("missing_rate"), missing[1].alias("record_missing_rate"),
-        F.when(F.col("column_name").isin(*measures), F.max("apart")).otherwise(
-            F.least(F.sum("differs") / 2, F.lit(1.0))).alias("shift"))
+    compared = counts.join(totals, "column_name").groupBy("column_name", "all_n", "all_m", "all_present_n", "all_present_m").agg(
+        F.max(apart("upto_")).alias("farthest"), (F.sum(apart("")) / 2).alias("differs"))
+    return compared.select(
+        f"column_name.{group}", "column_name.column_name", F.col("all_n").alias("requests"),
+        F.try_divide(F.col("all_n") - F.col("all_present_n"), F.col("all_n")).alias("missing_rate"),
+        F.try_divide(F.col("all_m") - F.col("all_present_m"), F.col("all_m")).alias("record_missing_rate"),
+        F.when(F.col("column_name.column_name").isin(*measures), F.col("farthest")).otherwise(
+            F.when(F.col("differs") > 1, 1.0).otherwise(F.col("differs"))).alias("shift"))

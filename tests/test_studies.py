@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rareclass import spec
-from rareclass.operators import models
+from rareclass.operators import drift, models
 from rareclass.plans import intake, records, studies
 from rareclass.plans import models as model_jobs
 from rareclass.session import fresh_dir
@@ -134,3 +134,12 @@ def test_files_to_predictions(spark, sf0001):
     assert len({r.model for r in rows}) == 1 and len({r.request_id for r in rows}) == len(rows)
     assert {(r.prediction, r.verdict) for r in rows} <= {(1, spec.POSITIVE_VERDICT), (0, spec.NEGATIVE_VERDICT)}
     assert all(r.prediction == (r.prob_1 > 0.5) for r in rows)
+
+
+def test_no_shift_without_values(spark):
+    incoming = spark.createDataFrame([("a", None, " "), ("b", 1.0, "x")], "month string, size double, kind string")
+    reference = spark.createDataFrame([(2.0, "x"), (None, None)], "size double, kind string")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in drift.column_shift(
+        incoming, reference, "month", ["size"], ["kind"], []).collect()}
+    assert got == {("a", "size"): (1, 1.0, 0.5, None), ("a", "kind"): (1, 1.0, 0.5, None),
+                   ("b", "size"): (1, 0.0, 0.5, 1.0), ("b", "kind"): (1, 0.0, 0.5, 0.0)}
