@@ -62,10 +62,35 @@ def test_intake_stream_equals_batch_and_ignores_resends(spark, sf001, tmp_path):
     for group in ([names[0]], names[1:], None):
         part = resend if group is None else lines.where(F.col("file_name").isin(group))
         write_line_files(part, watch, mode="append")
-        _run_once(intake_stream.start_intake_stream(spark, watch, out, ckpt, max_files=1))
+        intake_stream.ingest_landed_files(spark, watch, out, ckpt, max_files=1)
     got = [_key(r) for r in intake_stream.record_table(spark, out).read().collect()]
     want = {_key(r) for r in intake.records(intake.parse(lines)).collect()}
     assert len(got) == len(set(got)) and set(got) == want
+    bad = spark.read.schema(intake_stream.QUARANTINE_SCHEMA).parquet(f"{out}/quarantine")
+    assert {(r.file_name, r.line_no, r.reason) for r in bad.where(~F.col("file_name").contains("resend")).collect()} == {
+        (r.file_name, r.line_no, r.reason) for r in intake.quarantine(intake.parse(lines)).collect()
+        if "resend" not in r.file_name}
+
+
+def test_intake_stream_reads_large_files_in_blocks_and_survives_a_repeated_batch(spark, tmp_path):
+    # Made-up lines for the test; every hundredth has a bad age.
+    folder = tmp_path / "landing" / "file_name=a.csv"
+    folder.mkdir(parents=True)
+    (folder / "part.txt").write_text("id,age\n" + "".join(f"{i},{i % 90 if i % 100 else 'old'}\n" for i in range(2, 3001)))
+    watch, out, ckpt = (str(tmp_path / name) for name in ("landing", "out", "ckpt"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000b")
+    try:
+        # The second checkpoint knows of no earlier batch, as after a crash before its commit.
+        for checkpoint in (f"{ckpt}/first", f"{ckpt}/second"):
+            intake_stream.start_parse_stream(spark, watch, out, checkpoint).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    intake_stream.start_record_stream(spark, out, ckpt).awaitTermination()
+    got = intake_stream.record_table(spark, out).read()
+    assert sorted((r.id, r.age) for r in got.collect()) == [(i, float(i % 90)) for i in range(2, 3001) if i % 100]
+    bad = spark.read.schema(intake_stream.QUARANTINE_SCHEMA).parquet(f"{out}/quarantine")
+    assert sorted(r.line_no for r in bad.collect()) == list(range(100, 3001, 100))
 
 
 def test_hourly_counts_take_late_rows_and_count_replays_once(spark, tmp_path):
