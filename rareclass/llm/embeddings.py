@@ -5,6 +5,11 @@ several tables, random Gaussian projections are cut into steps of fixed width
 and their numbers name a bucket.  Vectors that share a bucket are compared by
 their exact cosine in double precision.
 
+A table takes more projections the more vectors there are, so that a bucket
+holds about as many unlike vectors at every size, and there are as many tables
+as it takes to let close pairs meet all the same.  Work therefore grows a
+little faster than the number of vectors, but far slower than its square.
+
 Equal vectors collapse into one before hashing, and large buckets are compared
 in blocks.  A pair that meets in several tables counts in the first one only.
 Pairs aren't listed: each vector gathers its number of links and one link to
@@ -17,6 +22,7 @@ don't link.  Repeated rows of an id and vector count as one vector.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,25 +37,39 @@ from rareclass.session import cut_lineage
 from rareclass.sources.tables import read_table
 
 LEAST_COSINE = 0.9
-#: Tables, projections in each and their step: a pair at cosine 0.9 shares a bucket with probability 0.998.
-TABLES, PROJECTIONS, STEP = 36, 8, 1.8
+#: Width of the steps that a projection is cut into.
+STEP = 1.8
+#: Unlike vectors that a vector meets in a bucket, at most, and share of the pairs at the least cosine that never meet.
+MATES, MISSED = 500, 0.001
 BLOCK = 2000
 #: Rows of a block that are compared with the others at once.
 ROWS_AT_ONCE = 64
 
 
+def same_step(cosine: float) -> float:
+    """Probability that two normalised vectors fall into the same step of a projection."""
+    steps = STEP / math.sqrt(max(2 - 2 * cosine, 1e-12))
+    return math.erf(steps / math.sqrt(2)) - math.sqrt(2 / math.pi) / steps * (1 - math.exp(-steps * steps / 2))
+
+
+def table_plan(vectors: int, least: float) -> tuple[int, int]:
+    """Number of tables, and of projections in each, for so many vectors."""
+    projections = max(1, math.ceil(math.log(max(vectors, 1) / MATES) / -math.log(same_step(0))))
+    return math.ceil(math.log(MISSED) / math.log1p(-min(same_step(least) ** projections, 1 - MISSED))), projections
+
+
 @lru_cache(maxsize=8)
-def _projections(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _projections(size: int, tables: int, projections: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     draws = np.random.default_rng(size)
-    return (draws.standard_normal((size, TABLES * PROJECTIONS)), draws.uniform(0, STEP, TABLES * PROJECTIONS),
-            draws.integers(1, 1 << 62, PROJECTIONS) * 2 + 1)
+    return (draws.standard_normal((size, tables * projections)), draws.uniform(0, STEP, tables * projections),
+            draws.integers(1, 1 << 62, projections) * 2 + 1)
 
 
-def bucket_keys(unit: np.ndarray) -> np.ndarray:
+def bucket_keys(unit: np.ndarray, tables: int, projections: int) -> np.ndarray:
     """Bucket of each normalised vector (row) in each table."""
-    directions, shifts, mix = _projections(unit.shape[1])
+    directions, shifts, mix = _projections(unit.shape[1], tables, projections)
     steps = np.floor((unit @ directions + shifts) / STEP).astype(np.int64)
-    return (steps.reshape(len(unit), TABLES, PROJECTIONS) * mix).sum(2)
+    return (steps.reshape(len(unit), tables, projections) * mix).sum(2)
 
 
 def _normalised(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -58,7 +78,7 @@ def _normalised(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _bucketed(distinct: DataFrame) -> DataFrame:
+def _bucketed(distinct: DataFrame, plan: tuple[int, int]) -> DataFrame:
     """One row for each vector and table, with the bucket."""
     @F.arrow_udf("array<long>")
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -67,7 +87,7 @@ def _bucketed(distinct: DataFrame) -> DataFrame:
             found: list = [None] * len(batch)
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
-                for row, key in zip(rows.tolist(), bucket_keys(_normalised(batch.take(pa.array(rows))))):
+                for row, key in zip(rows.tolist(), bucket_keys(_normalised(batch.take(pa.array(rows))), *plan)):
                     found[row] = key
             yield pa.array(found, pa.list_(pa.int64()))
 
@@ -76,13 +96,13 @@ def _bucketed(distinct: DataFrame) -> DataFrame:
         F.xxhash64("size", "table", "key").alias("bucket"), "table", "digest")
 
 
-def _linked(least: float):
+def _linked(least: float, plan: tuple[int, int]):
     """What each vector of a pair of blocks is linked with: copies counted, and the first vector of its group."""
     def link(block: pa.Table) -> pa.Table:
         ids, copies = block["vec_id"].to_numpy(), block["copies"].to_numpy()
         side, table = block["side"].to_numpy(), block["table"][0].as_py()
         unit = _normalised(block["embedding"])
-        earlier = bucket_keys(unit)[:, :table]
+        earlier = bucket_keys(unit, *plan)[:, :table]
         left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
         within = not len(right)
         right = left if within else right
@@ -123,10 +143,11 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
         rows.where("digest IS NOT NULL").groupBy("digest", "vec_id").agg(F.any_value("embedding").alias("embedding"))
         .groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"),
                                F.any_value("embedding").alias("embedding")), "distinct-vectors")
-    buckets = cut_lineage(_bucketed(distinct), "vector-buckets")
+    plan = table_plan(distinct.count(), least)
+    buckets = cut_lineage(_bucketed(distinct, plan), "vector-buckets")
     blocks = pair_blocks(buckets, "bucket", "digest", BLOCK).join(distinct, "digest")
     links = cut_lineage(blocks.groupBy("bucket", "left_block", "right_block").applyInArrow(
-        _linked(least), "digest struct<x:long,y:long>, vec_id long, links long, first long"), "vector-links")
+        _linked(least, plan), "digest struct<x:long,y:long>, vec_id long, links long, first long"), "vector-links")
     members = rows.where("digest IS NOT NULL").select("vec_id", "digest").distinct()
     same = members.join(distinct.select("digest", F.col("vec_id").alias("first")), "digest").select("vec_id", "first")
     components = connected_components(links.select("vec_id", "first").union(same).toDF("a", "b")).toDF("vec_id", "component")
