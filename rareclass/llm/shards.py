@@ -21,6 +21,8 @@ SLOTS = 4096
 SHARDS = 24
 #: Bytes that a record takes besides its text.
 RECORD_BYTES = 8
+#: A shard may hold this share more than its part before it gives up slots.
+SLACK = 0.02
 
 
 def with_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
@@ -58,21 +60,36 @@ def first_map(sizes: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def rebalanced_map(latest: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
-    """The next version, for ``shards`` shards: each old shard gives up the slots beyond its fair share.
+    """The next version, for ``shards`` shards: shards that hold too much give up slots beyond their fair share.
 
-    Slots move into new shards only, the next slot always into the one whose
-    turn it is by the bytes moved before it.  With no new shard nothing moves.
+    With new shards, slots move into those only; without, into old shards with
+    room, so that a map whose slots have grown unevenly is evened out.  The
+    moved slots and the receivers' rooms are laid end to end, and each slot goes
+    where its middle falls.  All other slots stay.
     """
     old = latest.agg(F.max("shard")).first()[0] + 1
-    added = max(shards - old, 0)
-    total = sizes.agg(F.sum("bytes")).first()[0]
-    share = total / max(shards, old)
-    filled = F.sum("bytes").over(Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot"))
-    slots = latest.join(sizes, "virtual_slot").withColumn("moves", (filled > share) & F.lit(added > 0))
-    moved = F.sum("bytes").over(Window.partitionBy("moves").orderBy("virtual_slot")) - F.col("bytes")
-    target = old + F.least(F.floor(moved / max(share, 1)), F.lit(max(added - 1, 0)))
-    return slots.select((F.col("version") + 1).alias("version"), "virtual_slot",
-                        F.when(F.col("moves"), target).otherwise(F.col("shard")).cast("int").alias("shard"))
+    count, first = max(shards, old), old if shards > old else 0
+    share = sizes.agg(F.sum("bytes")).first()[0] / count
+    of_shard = Window.partitionBy("shard")
+    filled = F.sum("bytes").over(of_shard.orderBy(F.desc("bytes"), "virtual_slot"))
+    too_much = F.sum("bytes").over(of_shard) > share * (1 + SLACK)
+    slots = latest.join(sizes, "virtual_slot").withColumn("moves", too_much & (F.col("bytes") > 0) & (
+        filled > F.col("bytes")) & (filled - F.col("bytes") / 2 > share))
+    kept = slots.where("NOT moves").groupBy("shard").agg(F.sum("bytes").alias("kept"))
+    rooms = latest.sparkSession.range(first, count).select(F.col("id").cast("int").alias("shard")).join(
+        kept, "shard", "left").select(F.lit(None).cast("int").alias("virtual_slot"), "shard", (
+            share - F.coalesce("kept", F.lit(0))).alias("length")).where("length > 0")
+    moved = slots.where("moves").select("virtual_slot", F.lit(None).cast("int").alias("shard"),
+                                        F.col("bytes").cast("double").alias("length"))
+    # No more rows than slots and shards, both of fixed number.
+    kind = Window.partitionBy(F.col("shard").isNull())
+    ends = F.sum("length").over(kind.orderBy("virtual_slot", "shard"))
+    within = F.when(F.col("shard").isNull(), F.col("length") / 2).otherwise(F.col("length"))
+    line = rooms.union(moved).withColumn("at", (ends - within) / F.sum("length").over(kind)).withColumn("line", F.lit(0))
+    into = F.last("shard", ignorenulls=True).over(Window.partitionBy("line").orderBy("at", F.col("shard").isNull()))
+    targets = line.select("virtual_slot", into.alias("target")).where("virtual_slot IS NOT NULL")
+    return slots.join(targets, "virtual_slot", "left").select(
+        (F.col("version") + 1).alias("version"), "virtual_slot", F.coalesce("target", "shard").alias("shard"))
 
 
 def save_map(slot_map: DataFrame, folder: str) -> None:
