@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 
@@ -114,6 +115,26 @@ def test_encoding_equals_the_tokenizers_library(spark):
                               hashlib.sha256(back.encode()).hexdigest())
 
 
+def test_digests_equal_a_count_byte_by_byte():
+    draw = random.Random(21)
+    texts = [b"", b"a", b"abcd", "né à 5 h".encode(), bytes(draw.choice(b"etaoin shr") for _ in range(3000))]
+    for text in texts:
+        counts, window = [0] * 1024, [0] * 5
+        for byte in text:
+            window = window[1:] + [byte]
+            for k, places in enumerate(digests.TRIPLETS):
+                h = (sum(window[p] << 8 * i for i, p in enumerate(places)) + (k << 24)) * 0x9E3779B1 % 2 ** 32
+                counts[(h ^ h >> 15) * 0x85EBCA6B % 2 ** 32 >> 22] += 1
+        ordered = sorted(counts)
+        codes = [sum(n > ordered[q * 256] for q in (1, 2, 3)) for n in counts]
+        got = digests.digest(text)
+        assert [byte >> shift & 3 for byte in got[1:] for shift in (0, 2, 4, 6)] == codes
+        assert got[0] == round(8 * math.log2(len(text) + 1)) and digests.likeness(got, got) == 1
+    whole = texts[-1]
+    near, far = whole[:-100] + whole[:100], bytes(draw.choice(b"qwxyz,.;jk") for _ in range(3000))
+    assert digests.likeness(*map(digests.digest, (whole, near))) > 0.8 > 0.6 > digests.likeness(*map(digests.digest, (whole, far)))
+
+
 def test_digests_follow_documents_in_order(spark, tmp_path):
     rows, _ = made_up(120)
     texts = {r[0]: r[1] for r in rows} | {200: None, 201: "", 202: "word " * 30_000, 203: rows[0][1]}
