@@ -33,3 +33,8 @@ def test_latest_version_and_neighbours_use_group_limits(spark, sf0001):
     clean = rebalance.cleaned_cut(spark, sf0001)
     knn = neighbors.knn_within_blocks(rebalance.blocked_seeds(clean), FEATURES, 5)
     assert "WindowGroupLimit" in _plan(knn)
+
+
+def test_exact_neighbours_send_no_seeds_through_the_driver(spark, sf0001):
+    seeds = neighbors.minority_seeds(rebalance.cleaned_cut(spark, sf0001), FEATURES)
+    assert "BroadcastHashJoin" not in _plan(neighbors.knn_exact(seeds, FEATURES, 5, chunk_size=8))
