@@ -117,6 +117,17 @@ def test_blocked_knn_with_one_block_equals_exact(spark):
     assert key(blocked) == key(exact)
 
 
+def test_few_pairs_of_a_block_are_sorted_and_no_neighbour_is_lost(spark):
+    blocked = neighbors.assign_blocks(_seeds(spark, n=600, dup=0), 1).localCheckpoint()
+    knn = neighbors.knn_within_blocks(blocked, FEATURES, 5)
+    sorted_pairs = knn._jdf.queryExecution().optimizedPlan().toString().split("Join Inner, (")[1].split("\n")[0]
+    assert "a_reach" in sorted_pairs
+    reach = neighbors._reach(neighbors.neighbor_pairs(blocked, FEATURES), ["block", "id"], "neighbor_id", 5)
+    near = neighbors.neighbor_pairs(blocked, FEATURES, reach=reach)
+    assert near.count() < 10 * blocked.count()
+    assert knn.join(near, ["id", "neighbor_id"], "left_anti").count() == 0 and knn.count() == 5 * blocked.count()
+
+
 def test_approx_knn_recall(spark):
     seeds = _seeds(spark, n=1500, dup=30, seed=11)
     want = _brute_knn(seeds.collect())
