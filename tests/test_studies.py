@@ -143,3 +143,12 @@ def test_no_shift_without_values(spark):
         incoming, reference, "month", ["size"], ["kind"], []).collect()}
     assert got == {("a", "size"): (1, 1.0, 0.5, None), ("a", "kind"): (1, 1.0, 0.5, None),
                    ("b", "size"): (1, 0.0, 0.5, 1.0), ("b", "kind"): (1, 0.0, 0.5, 0.0)}
+
+
+def test_quarters_are_those_of_utc(spark):
+    from rareclass.functions.months import utc_quarter
+
+    # The first and the last second of 2024 in UTC.
+    rows = spark.createDataFrame([(1704067200,), (1735689599,), (1735689600,)], "s long").select(
+        utc_quarter(F.timestamp_seconds("s")).alias("quarter"))
+    assert [r["quarter"] for r in rows.collect()] == ["2024-Q1", "2024-Q4", "2025-Q1"]
