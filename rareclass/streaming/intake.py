@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rareclass.operators import intake
 from rareclass.sources.batch_table import BatchTable
-from rareclass.sources.intake_files import numbered_lines, stream_line_files
+from rareclass.sources.intake_files import few_listing_tasks, numbered_lines, stream_line_files
 
 QUARANTINE_SCHEMA = "file_name string, line_no int, line string, reason string"
 STAGED_SCHEMA = f"file_name string, line_no int, line string, {intake.RECORD_SCHEMA}, reason string"
@@ -32,8 +32,9 @@ def start_parse_stream(spark: SparkSession, watch_dir: str, out_dir: str, checkp
     def stage(batch: DataFrame, batch_id: int) -> None:
         intake.parse(numbered_lines(batch)).write.mode("append").parquet(f"{out_dir}/staged")
 
-    writer = stream_line_files(spark, watch_dir, max_files).writeStream.foreachBatch(stage)
-    return writer.option("checkpointLocation", f"{checkpoint_dir}/parse").trigger(**(trigger or {"availableNow": True})).start()
+    with few_listing_tasks(spark):
+        writer = stream_line_files(spark, watch_dir, max_files).writeStream.foreachBatch(stage)
+        return writer.option("checkpointLocation", f"{checkpoint_dir}/parse").trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_record_stream(spark: SparkSession, out_dir: str, checkpoint_dir: str,
