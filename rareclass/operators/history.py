request_site_features: shuffle each record once

Symptom: The job wrote 271 MB of shuffle data and read 454 MB for 0.08 GB of input, and read 6.2 million rows for 2.4 million stored ones.
Evidence: Records were shuffled by id and version to drop copies, again by id to find later versions, and a third scan sent every arrival as a row of its own next to the change that it caused.
Fix: One window over each record's versions finds copies and later versions after a single shuffle by id, and an arrival and its change travel as one row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 641 -> 443 s, shuffle 2.69 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.86 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 405 -> 302 MB; at 6 GB of input CPU 2846 -> 1568 s, shuffle 17.03 -> 10.50 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 5.27 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 645 -> 474 s, shuffle 2.64 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.83 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 405 -> 302 MB.

@@ -12,18 +12,20 @@ SPAN = 86_400
 
 
 def known_spans(records: DataFrame, spec: RecordSpec = RecordSpec()) -> DataFrame:
-    """One row per version of a record with ``known_from`` and ``known_until``, its time as the latest known version.
+    """``records`` with ``known_from`` and ``known_until``, a row's time as the latest known version of its record.
 
     A version counts from its first arrival until that of any later version,
-    NULL if there is none.  One that arrives after a later version never counts
-    and has no row.
+    ``known_until`` being NULL if there is none.  In further copies of a version,
+    and in one that arrives after a later version, ``known_from`` is NULL: they never count.
     """
     rest = [c for c in records.columns if c not in (spec.key, spec.version, spec.arrival)]
-    versions = records.groupBy(spec.key, spec.version).agg(
-        F.min(F.struct(spec.arrival, *rest)).alias("row")).select(spec.key, spec.version, "row.*")
-    later = Window.partitionBy(spec.key).orderBy(F.desc(spec.version)).rowsBetween(Window.unboundedPreceding, -1)
-    return versions.withColumnRenamed(spec.arrival, "known_from").withColumn(
-        "known_until", F.min("known_from").over(later)).where("known_until IS NULL OR known_from < known_until")
+    newest_first = Window.partitionBy(spec.key).orderBy(F.desc(spec.version), spec.arrival, *rest)
+    copy = (F.row_number().over(newest_first) > 1) & F.lag(spec.version).over(newest_first).eqNullSafe(F.col(spec.version))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    spans = records.withColumn("first_known", F.when(~copy, F.col(spec.arrival))).withColumn(
+        "known_until", F.min("first_known").over(later))
+    counts = F.col("known_until").isNull() | (F.col("first_known") < F.col("known_until"))
+    return spans.withColumn("known_from", F.when(counts, F.col("first_known"))).drop("first_known")
 
 
 def running_totals(events: DataFrame, group: str, time: str, sums: list[str], latest: list[str], span: int = SPAN) -> DataFrame:
@@ -63,20 +65,21 @@ def site_features(requests: DataFrame, records: DataFrame) -> DataFrame:
     glucose = F.col("avg_glucose_level")
     glucose = F.when(~F.isnan(glucose), glucose).try_cast("decimal(28,10)")
     spans = known_spans(records.select("record_id", "updated_at", "ingested_at", "site_id", "stroke", "avg_glucose_level"))
-
-    def changes(time: str, sign: int) -> DataFrame:
-        return spans.where(F.col(time).isNotNull()).select(
-            "site_id", F.col(time).alias("time"), F.lit(sign).cast("long").alias("records"),
-            F.when(F.col("stroke") == 1, sign).otherwise(0).cast("long").alias("positives"),
-            F.when(F.col("stroke").isin(0, 1), sign).otherwise(0).cast("long").alias("labelled"),
-            F.coalesce(glucose * sign, F.lit(0)).cast("decimal(28,10)").alias("glucose"),
-            F.when(glucose.isNotNull(), sign).otherwise(0).cast("long").alias("measured"))
-
-    arrivals = records.select("site_id", F.col("ingested_at").alias("time"), F.col("ingested_at").alias("last"))
-    asked = requests.select("site_id", F.col("sent_at").alias("time"), "request_id")
-    events = changes("known_from", 1).unionByName(changes("known_until", -1))
-    for more in (arrivals, asked):
-        events = events.unionByName(more, allowMissingColumns=True)
+    # Each row adds itself when it arrives, if it counts then, and takes itself back when a later version arrives.
+    arrives = F.col("change") == 1
+    changes = spans.withColumn("change", F.explode(F.array(F.lit(1), F.lit(-1)))).where(
+        arrives | (F.col("known_from").isNotNull() & F.col("known_until").isNotNull()))
+
+    def count(of: Column) -> Column:
+        return F.when(F.col("known_from").isNotNull() & of, F.col("change")).otherwise(0).cast("long")
+
+    events = changes.select(
+        "site_id", F.when(arrives, F.col("ingested_at")).otherwise(F.col("known_until")).alias("time"),
+        count(F.lit(True)).alias("records"), count(F.col("stroke") == 1).alias("positives"),
+        count(F.col("stroke").isin(0, 1)).alias("labelled"), count(glucose.isNotNull()).alias("measured"),
+        F.when(F.col("known_from").isNotNull(), F.when(arrives, glucose).otherwise(-glucose)).alias("glucose"),
+        F.when(arrives, F.col("ingested_at")).alias("last")).unionByName(
+        requests.select("site_id", F.col("sent_at").alias("time"), "request_id"), allowMissingColumns=True)
     sums = ["records", "positives", "labelled", "glucose", "measured"]
     return running_totals(events, "site_id", "time", sums, ["last"]).where("request_id IS NOT NULL").select(
         "request_id", "site_id", F.col("time").alias("sent_at"), F.col("records").alias("site_records"),

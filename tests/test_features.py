@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from rareclass.operators import (correlation, evaluate, matrix, neighbors, prepare, smote,
+from rareclass.operators import (correlation, evaluate, history, matrix, neighbors, prepare, smote,
                                  split)
 from rareclass.spec import FEATURE_SCALES, FEATURES
 
@@ -329,3 +330,22 @@ def test_dense_matrix_indices_are_split(spark, monkeypatch):
         for r in made.collect():
             got[r["i"], r["j"]] = r["value"]
         assert np.allclose(got, want)
+
+
+def test_site_features_with_copies_late_versions_and_unknown_arrivals(spark):
+    def day(n):
+        return n and dt.datetime(2024, 1, n)
+
+    # Made-up records and requests for the test.
+    rows = [(1, 1, 1, 7, 0, 100.0), (1, 1, 3, 7, 0, 100.0),     # a version and its copy
+            (1, 5, 6, 8, 1, 50.0), (1, 2, 8, 7, 1, 1.0),        # a correction at another site, then a late older version
+            (2, 1, None, 7, 1, 10.0), (2, 1, 2, 7, 1, 10.0),    # nobody knows when this version came first
+            (3, None, 2, 7, None, float("nan"))]
+    records = spark.createDataFrame(
+        [(r, day(u), day(i), *rest) for r, u, i, *rest in rows],
+        "record_id long, updated_at timestamp, ingested_at timestamp, site_id long, stroke int, avg_glucose_level double")
+    asked = spark.createDataFrame([(10, 7, day(4)), (11, 7, day(9)), (12, 8, day(9)), (13, 9, day(9)), (14, None, day(9))],
+                                  "request_id long, site_id long, sent_at timestamp")
+    got = {r[0]: tuple(r[3:]) for r in history.site_features(asked, records).collect()}
+    assert got == {10: (2, 0, 0.0, 100.0, day(3)), 11: (1, 0, None, None, day(8)),
+                   12: (1, 1, 1.0, 50.0, day(6)), 13: (0, 0, None, None, None)}

@@ -3,10 +3,12 @@ and per-group top-k through a window group limit."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rareclass.operators import neighbors, records
-from rareclass.plans import cleaning, correlation, matrix, rebalance
+from rareclass.plans import cleaning, correlation, matrix, rebalance, scoring
 from rareclass.plans import records as record_jobs
 from rareclass.spec import FEATURES
 
@@ -38,3 +40,10 @@ def test_latest_version_and_neighbours_use_group_limits(spark, sf0001):
 def test_exact_neighbours_send_no_seeds_through_the_driver(spark, sf0001):
     seeds = neighbors.minority_seeds(rebalance.cleaned_cut(spark, sf0001), FEATURES)
     assert "BroadcastHashJoin" not in _plan(neighbors.knn_exact(seeds, FEATURES, 5, chunk_size=8))
+
+
+def test_site_features_group_and_scan_records_once_per_pass(spark, sf0001):
+    plan = _plan(scoring.request_site_features(spark, sf0001))
+    assert not re.search(r"hashpartitioning\(record_id#\d+L, updated_at", plan)
+    # Two passes, over days and within them, read both tables.
+    assert plan.count("FileScan parquet") == 4
