@@ -28,6 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def bucket_keys(unit: np.ndarray, tables: int, projections: int) -> np.ndarray:
 
 
 def _normalised(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    rows = np.array(vectors.to_pylist(), dtype=np.float64)
+    rows = pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(np.float64)
     rows /= np.abs(rows).max(1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -83,7 +84,7 @@ def _bucketed(distinct: DataFrame, plan: tuple[int, int]) -> DataFrame:
     @F.arrow_udf("array<long>")
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes = np.array([len(v) for v in batch])
+            sizes = pc.list_value_length(batch).to_numpy()
             found: list = [None] * len(batch)
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
