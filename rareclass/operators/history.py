request_site_features: add up events within a day once

Symptom: The job read 257 MB of shuffled data after writing 188 MB, as it built all events of the sites twice.
Evidence: One pass summed whole days and another the time within them; each sorted all record versions anew, and the daily sums took a further 34 MB of shuffle data.
Fix: Sums within a day are made once and written down for the requests and for each day's last event, which holds the day's totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 641 -> 443 s, shuffle 2.69 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.86 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 405 -> 302 MB; at 6 GB of input CPU 2846 -> 1568 s, shuffle 17.03 -> 10.50 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 5.27 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 645 -> 474 s, shuffle 2.64 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.83 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 405 -> 302 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rareclass.session import cut_lineage
 from rareclass.spec import RecordSpec
 
 #: Seconds of arrivals that one task adds up; a busy group is spread over as many tasks as it has such spans.
@@ -28,26 +29,27 @@ def known_spans(records: DataFrame, spec: RecordSpec = RecordSpec()) -> DataFram
     return spans.withColumn("known_from", F.when(counts, F.col("first_known"))).drop("first_known")
 
 
-def running_totals(events: DataFrame, group: str, time: str, sums: list[str], latest: list[str], span: int = SPAN) -> DataFrame:
-    """``events`` with the sums and maxima of their group up to and at their time.
+def running_totals(events: DataFrame, group: str, time: str, sums: list[str], latest: list[str], wanted: str,
+                   span: int = SPAN) -> DataFrame:
+    """The ``wanted`` events with the sums and maxima of all events of their group up to and at their time.
 
-    Each group's time is cut into spans.  Totals of whole spans are added up
-    first, one row each, so that no task gets all rows of a busy group.
+    Each group's time is cut into spans, so that no task gets all rows of a
+    busy group.  Events are added up within their span once; of those not
+    wanted, only each span's last one is kept, as it holds the span's totals.
     """
-    def upto(order: Window, shift: str = "") -> list[Column]:
-        return [f(f"{shift}{c}").over(order).alias(f"before_{c}" if shift else c)
-                for f, columns in ((F.sum, sums), (F.max, latest)) for c in columns]
+    def upto(order: Window, name: str = "") -> list[Column]:
+        return [f(c).over(order).alias(f"{name}{c}") for f, columns in ((F.sum, sums), (F.max, latest)) for c in columns]
 
-    cut = events.withColumn("span", F.floor(F.unix_seconds(time) / span))
-    totals = cut.groupBy(group, "span").agg(*(F.sum(c).alias(f"t_{c}") for c in sums),
-                                            *(F.max(c).alias(f"t_{c}") for c in latest))
-    earlier = Window.partitionBy(group).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select(group, "span", *upto(earlier, "t_"))
-    within = Window.partitionBy(group, "span").orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    cut = events.withColumn("span", F.floor(F.unix_seconds(time) / span)).where(
+        F.col(group).isNotNull() & F.col("span").isNotNull())
+    within = Window.partitionBy(group, "span").orderBy(time)
     kept = [c for c in cut.columns if c not in (*sums, *latest)]
-    summed = cut.select(*kept, *upto(within)).join(before.withColumnsRenamed(
-        {f"before_t_{c}": f"before_{c}" for c in (*sums, *latest)}), [group, "span"])
-    return summed.select(
+    summed = cut_lineage(cut.select(
+        *kept, *upto(within.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+        F.lead(F.lit(True)).over(within).isNull().alias("closes")).where(F.expr(wanted) | F.col("closes")), "running-totals")
+    earlier = Window.partitionBy(group).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    before = summed.where("closes").select(group, "span", *upto(earlier, "before_"))
+    return summed.where(wanted).join(before, [group, "span"]).select(
         *[c for c in kept if c != "span"],
         *((F.coalesce(c, F.lit(0)) + F.coalesce(f"before_{c}", F.lit(0))).alias(c) for c in sums),
         *(F.greatest(c, f"before_{c}").alias(c) for c in latest))
@@ -81,7 +83,7 @@ def site_features(requests: DataFrame, records: DataFrame) -> DataFrame:
         F.when(arrives, F.col("ingested_at")).alias("last")).unionByName(
         requests.select("site_id", F.col("sent_at").alias("time"), "request_id"), allowMissingColumns=True)
     sums = ["records", "positives", "labelled", "glucose", "measured"]
-    return running_totals(events, "site_id", "time", sums, ["last"]).where("request_id IS NOT NULL").select(
+    return running_totals(events, "site_id", "time", sums, ["last"], "request_id IS NOT NULL").select(
         "request_id", "site_id", F.col("time").alias("sent_at"), F.col("records").alias("site_records"),
         F.col("positives").alias("site_positives"), F.try_divide("positives", "labelled").alias("site_stroke_rate"),
         F.try_divide(F.col("glucose").cast("double"), F.col("measured")).alias("site_mean_glucose"),

@@ -349,3 +349,14 @@ def test_site_features_with_copies_late_versions_and_unknown_arrivals(spark):
     got = {r[0]: tuple(r[3:]) for r in history.site_features(asked, records).collect()}
     assert got == {10: (2, 0, 0.0, 100.0, day(3)), 11: (1, 0, None, None, day(8)),
                    12: (1, 1, 1.0, 50.0, day(6)), 13: (0, 0, None, None, None)}
+
+
+def test_running_totals_span_days_and_skip_rows_without_group_or_time(spark):
+    t = dt.datetime
+    rows = [("a", t(2024, 1, 1, 5), 1, None), ("a", t(2024, 1, 1, 5), 2, 10), ("a", t(2024, 1, 1, 6), 4, None),
+            ("a", t(2024, 1, 3), 8, None), ("a", t(2024, 1, 9), None, 11), ("b", t(2024, 1, 2), None, 12),
+            ("b", t(2024, 1, 2, 1), 16, None), (None, t(2024, 1, 2), 32, 13), ("b", None, 64, 14)]
+    events = spark.createDataFrame(rows, "site string, time timestamp, n long, asked long").withColumn("last", F.col("n"))
+    got = {r["asked"]: (r["site"], r["n"], r["last"]) for r in history.running_totals(
+        events, "site", "time", ["n"], ["last"], "asked IS NOT NULL").collect()}
+    assert got == {10: ("a", 3, 2), 11: ("a", 15, 8), 12: ("b", 0, None)}

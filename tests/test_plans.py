@@ -7,9 +7,10 @@ import re
 
 import pytest
 
-from rareclass.operators import neighbors, records
+from rareclass.operators import history, neighbors, records
 from rareclass.plans import cleaning, correlation, matrix, rebalance, scoring
 from rareclass.plans import records as record_jobs
+from rareclass.session import cut_lineage
 from rareclass.spec import FEATURES
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -42,8 +43,12 @@ def test_exact_neighbours_send_no_seeds_through_the_driver(spark, sf0001):
     assert "BroadcastHashJoin" not in _plan(neighbors.knn_exact(seeds, FEATURES, 5, chunk_size=8))
 
 
-def test_site_features_group_and_scan_records_once_per_pass(spark, sf0001):
-    plan = _plan(scoring.request_site_features(spark, sf0001))
-    assert not re.search(r"hashpartitioning\(record_id#\d+L, updated_at", plan)
-    # Two passes, over days and within them, read both tables.
-    assert plan.count("FileScan parquet") == 4
+def test_site_features_read_shuffle_and_add_up_events_once(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(history, "cut_lineage", lambda df, name: written.append(_plan(df)) or cut_lineage(df, name))
+    rest = _plan(scoring.request_site_features(spark, sf0001))
+    assert len(written) == 1
+    # Both tables are read once; records are shuffled by id, requests by id, and both by site and span.
+    assert written[0].count("FileScan parquet") == 2
+    assert written[0].count("Exchange hashpartitioning") == 3
+    assert not re.search("record_id|ingested_at", rest)
